@@ -38,8 +38,8 @@ class ResourceSpec:
     schema: str
     # bronze column -> expression over the parsed struct `p`
     fields: dict[str, Callable[[Column], Column]]
-    # silver column -> cleansing expression over the bronze columns; new columns are appended
-    cleansing: dict[str, Column] = field(default_factory=dict)
+    # silver column -> cleansing expression over the bronze columns (built on demand); new columns are appended
+    cleansing: dict[str, Callable[[], Column]] = field(default_factory=dict)
     # bronze columns whose text is parsed into a date or time by cleansing: field -> kind
     date_fields: dict[str, str] = field(default_factory=dict)
     # bronze column whose stored text is normalised by cleansing (status or gender)
@@ -83,10 +83,10 @@ PATIENT = ResourceSpec(
         "language": lambda p: first(first(p["communication"])["language"]["coding"])["code"],
     },
     cleansing={
-        "gender": C.normalize_code("gender"),
-        "birth_date": C.parse_leading_date("birth_date"),
-        "active": F.coalesce(F.col("active"), F.lit(True)),
-        "family_name": C.normalize_name("family_name"),
+        "gender": lambda: C.normalize_code("gender"),
+        "birth_date": lambda: C.parse_leading_date("birth_date"),
+        "active": lambda: F.coalesce(F.col("active"), F.lit(True)),
+        "family_name": lambda: C.normalize_name("family_name"),
     },
     date_fields={"birth_date": "date"},
     status_field="gender",
@@ -107,10 +107,10 @@ ENCOUNTER = ResourceSpec(
         "type_display": lambda p: first(first(p["type"])["coding"])["display"],
     },
     cleansing={
-        "status": C.normalize_code("status"),
-        "period_start": C.parse_instant("period_start"),
-        "period_end": C.parse_instant("period_end"),
-        "patient_id": C.reference_id("patient_ref", "Patient"),
+        "status": lambda: C.normalize_code("status"),
+        "period_start": lambda: C.parse_instant("period_start"),
+        "period_end": lambda: C.parse_instant("period_end"),
+        "patient_id": lambda: C.reference_id("patient_ref", "Patient"),
     },
     date_fields={"period_start": "instant", "period_end": "instant"},
     status_field="status",
@@ -135,10 +135,10 @@ OBSERVATION = ResourceSpec(
         "value_string": lambda p: p["valueString"],
     },
     cleansing={
-        "status": C.normalize_code("status"),
-        "effective_dt": C.parse_instant("effective_dt"),
-        "patient_id": C.reference_id("patient_ref", "Patient"),
-        "encounter_id": C.reference_id("encounter_ref", "Encounter"),
+        "status": lambda: C.normalize_code("status"),
+        "effective_dt": lambda: C.parse_instant("effective_dt"),
+        "patient_id": lambda: C.reference_id("patient_ref", "Patient"),
+        "encounter_id": lambda: C.reference_id("encounter_ref", "Encounter"),
     },
     date_fields={"effective_dt": "instant"},
     status_field="status",
@@ -162,11 +162,11 @@ CONDITION = ResourceSpec(
         "recorded_date": lambda p: p["recordedDate"],
     },
     cleansing={
-        "clinical_status": C.normalize_code("clinical_status"),
-        "onset_datetime": C.parse_instant("onset_datetime"),
-        "recorded_date": C.parse_leading_date("recorded_date"),
-        "patient_id": C.reference_id("patient_ref", "Patient"),
-        "encounter_id": C.reference_id("encounter_ref", "Encounter"),
+        "clinical_status": lambda: C.normalize_code("clinical_status"),
+        "onset_datetime": lambda: C.parse_instant("onset_datetime"),
+        "recorded_date": lambda: C.parse_leading_date("recorded_date"),
+        "patient_id": lambda: C.reference_id("patient_ref", "Patient"),
+        "encounter_id": lambda: C.reference_id("encounter_ref", "Encounter"),
     },
     date_fields={"onset_datetime": "instant", "recorded_date": "date"},
     status_field="clinical_status",
@@ -253,4 +253,4 @@ def cleanse(bronze: DataFrame, resource: str) -> DataFrame:
     spec = spec_for(resource)
     data_columns = [c for c in spec.silver_columns if c not in HISTORY_COLUMNS]
     extra = [c for c in bronze.columns if c not in data_columns]
-    return bronze.withColumns(spec.cleansing).select(*data_columns, *extra)
+    return bronze.withColumns({name: build() for name, build in spec.cleansing.items()}).select(*data_columns, *extra)
