@@ -82,6 +82,8 @@ class Pipeline:
         name = spec.key
         result = AdvanceResult(spec.name)
         rows = rows if rows is not None else bronze_rows(self.spark, self.source_dir, spec.name)
+        if set(layers) == {"bronze", "silver"} and self.wh.try_read("bronze", name) is None and self.wh.try_read("silver", name) is None:
+            return self._first_load(spec, rows, until, result)
         if "bronze" in layers:
             result.bronze_written, days = self._advance_bronze(spec, rows, until)
             result.days = days
@@ -95,6 +97,37 @@ class Pipeline:
             )
         return result
 
+    def _first_load(self, spec, rows: DataFrame, until, result: AdvanceResult) -> AdvanceResult:
+        """Bronze and silver of a type with no stored state, from one pass over the pending days.
+
+        The version openings are computed once and checkpointed; both tables and all
+        reported counts derive from that checkpoint.
+        """
+        pending = self._pending(rows, None, until)
+        openings = H.version_openings(H.day_picks(pending), run_hour=self.run_hour).checkpoint(eager=True)
+        days = self._days(pending)
+        if not days:
+            return result
+        self.wh.overwrite(H.replay_bronze(None, openings).select(*spec.bronze_columns), "bronze", spec.key)
+        self.wh.mark_finished("bronze", spec.name, days)
+        self.wh.overwrite(history_from_openings(openings, spec.name), "silver", spec.key)
+        self.wh.mark_finished("silver", spec.name, days)
+        counts = openings.agg(
+            F.count(F.lit(1)).alias("total"),
+            F.count_if(F.col("scd_version") == 1).alias("inserted"),
+            F.count_if(F.col("scd_version") > 1).alias("changed"),
+        ).first()
+        result.days, result.inserted, result.changed = days, int(counts["inserted"]), int(counts["changed"])
+        result.bronze_written = result.inserted
+        self.wh.log(
+            [
+                (spec.name, "bronze", result.bronze_written, "SUCCESS", f"days={len(days)}"),
+                (spec.name, "silver", result.inserted + result.changed, "SUCCESS",
+                 f"inserted={result.inserted} changed={result.changed} total={counts['total']}"),
+            ]
+        )
+        return result
+
     def _days(self, picks: DataFrame) -> list[dt.date]:
         return sorted(r[0] for r in picks.select("load_date").distinct().collect())
 
