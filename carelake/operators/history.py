@@ -1,6 +1,6 @@
 """Hash-based upsert and type-2 history, as whole-table DataFrame transforms.
 
-The daily contract is simple to state: on each load day, every resource id's
+The daily rules are simple to state: on each load day, every resource id's
 *pick* is its latest fetch of the day (ties to the larger content hash); the
 bronze row of an id is replaced only when the pick's hash differs from the
 stored one; silver opens a new version at the day's run time whenever the
