@@ -1,0 +1,62 @@
+"""Connected components of a graph given as links, by alternating stars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carelake.llm.storage import stored
+
+
+def _size_and_sum(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Every node of the links ``(a, b)`` with the smallest node of its component: ``(node, component)``.
+
+    Each round points a node's larger neighbours, then its smaller ones, to the smallest node
+    near it. The links shrink to one star per component in a number of rounds that grows with the
+    logarithm of the longest path. Nodes with very many links are handled by sums on the map side
+    and by adaptive skew splitting of the joins.
+    """
+    links = stored(
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    )
+    before = _size_and_sum(links)
+    while before[0]:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nearest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        large = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("x"))
+        links = stored(small.select("x.a", F.col("x.m").alias("b")).where("a <> b").distinct())
+        after = _size_and_sum(links)
+        if after == before:
+            break
+        before = after
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def tile_pairs(rows: DataFrame, keys: list[str], spread_by: str, limit: int) -> DataFrame:
+    """Split large groups so that tasks stay bounded and any two rows of a group still meet.
+
+    A group of more than ``limit`` rows is dealt into tiles by the hash of ``spread_by``. Its rows are
+    repeated once per tile, so that each pair of tiles forms a group (``low``, ``high``) of its own; ``own``
+    is a row's tile. All other groups keep their rows once, with zeros.
+    """
+    tiles = (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count(F.lit(1)) / limit).cast("int").alias("tiles"))
+        .where("tiles > 1")
+    )
+    count = F.coalesce("tiles", F.lit(1))
+    return (
+        rows.join(tiles, keys, "left")
+        .withColumn("own", F.pmod(F.xxhash64(F.lit("tile"), spread_by), count).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
+        .withColumn("low", F.least("own", "other"))
+        .withColumn("high", F.greatest("own", "other"))
+        .drop("tiles", "other")
+    )

@@ -1,0 +1,20 @@
+"""Intermediate tables in the shared folder, so that lost executors never force long recomputation."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from carelake.sources.tables import fresh_location
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
+
+    The folder goes when the Spark application ends.
+    """
+    spark = df.sparkSession
+    path = fresh_location(spark, "corpus")
+    df.write.option("compression", "zstd").parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
