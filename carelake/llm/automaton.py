@@ -119,7 +119,7 @@ class Coder:
         automaton = MergeAutomaton(self._vocabulary)
         self._labels = {i: label for label, i in (self._vocabulary.ids | self._vocabulary.special).items()}
         self._by_word = Memo(lambda words: map(self._emit, map(automaton.encode, words)))
-        self._by_piece = Memo(self._pieces)
+        self._by_piece = Memo(self._pieces, limit=800_000)
 
     def _emit(self, path: list[int]) -> tuple[bytes, str]:
         return np.array(path, dtype=np.int32).tobytes(), " ".join(map(self._labels.__getitem__, path))
@@ -148,7 +148,10 @@ class Coder:
             yield ids, " ".join([label for _, label in coded if label])
 
 
-_coder = functools.lru_cache(maxsize=1)(Coder)
+@functools.lru_cache(maxsize=1)
+def _coder(vocabulary: str) -> Coder:
+    """One coder for all tasks of a process, so that they share what it has learnt."""
+    return Coder(vocabulary)
 
 
 def encode_and_decode(text: Column, vocabulary: str) -> Column:

@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.automaton import encode_and_decode
+from carelake.llm.embedding_dedup import near_duplicate_vectors
 from carelake.llm.line_dedup import drop_shared_lines
+from carelake.llm.quality import quality_score, train_quality
 from carelake.llm.simhash import near_duplicate_groups
 from carelake.llm.suffix_dedup import drop_repeated_strings
 from carelake.llm.token_counts import token_count
+from carelake.llm.token_files import read_tokens, write_tokens
 from carelake.llm.vocabulary import read_vocabulary
 from carelake.llm.window_dedup import drop_repeated_windows
 from carelake.sources.tables import read_table
 
 TOKEN_LIMIT = 1024
+QUALITY_THRESHOLD = 0.3
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,3 +76,24 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     cut = drop_shared_lines(read_table(spark, folder, "documents"), min_docs=10, min_length=1)
     text = F.coalesce("text", F.lit(""))
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as compressed token files, read them back, and give each document's place and checksum."""
+    blocks, counts = write_tokens(read_table(spark, folder, "documents"), read_vocabulary("byte_bpe_50k.json"), end=0)
+    size = (F.octet_length("ids") / 4).cast("long")
+    return read_tokens(blocks, counts).select("doc_id", "start", size.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality; a fifth of the ids is held out from learning, to measure the classifier on."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_quality(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate vectors of one label, and the one vector of each group to keep."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.98)

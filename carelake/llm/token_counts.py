@@ -99,7 +99,7 @@ class TokenCounter:
         self._vocabulary = Vocabulary(text)
         merger = RaggedMerger(self._vocabulary)
         self._by_word = Memo(lambda words: merger.count(words).tolist())
-        self._by_piece = Memo(lambda pieces: self._count([" " + piece for piece in pieces]))
+        self._by_piece = Memo(lambda pieces: self._count([" " + piece for piece in pieces]), limit=1_000_000)
 
     def _count(self, pieces: list[str]) -> list[int]:
         split = [self._vocabulary.words(piece) for piece in pieces]
@@ -117,7 +117,10 @@ class TokenCounter:
         ]
 
 
-_counter = functools.lru_cache(maxsize=1)(TokenCounter)
+@functools.lru_cache(maxsize=1)
+def _counter(vocabulary: str) -> TokenCounter:
+    """One counter for all tasks of a process, so that they share what it has learnt."""
+    return TokenCounter(vocabulary)
 
 
 def token_count(text: Column, vocabulary: str) -> Column:

@@ -90,7 +90,7 @@ class Memo:
     When it would outgrow ``limit`` entries it starts again, which bounds a task's memory.
     """
 
-    def __init__(self, solve: Callable[[list], Iterable], limit: int = 400_000):
+    def __init__(self, solve: Callable[[list], Iterable], limit: int = 300_000):
         self._solve, self._limit = solve, limit
         self._known: dict = {}
 
