@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.automaton import encode_and_decode
+from carelake.llm.decontamination import find_leaks
 from carelake.llm.embedding_dedup import near_duplicate_vectors
 from carelake.llm.line_dedup import drop_shared_lines
 from carelake.llm.quality import quality_score, train_quality
@@ -97,3 +98,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate vectors of one label, and the one vector of each group to keep."""
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, word for word or reworded."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
