@@ -21,8 +21,14 @@ def top_level_members(text: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is a JSON object (empty objects included); false otherwise, never NULL."""
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    """True when the whole text is one JSON object (empty objects included); false otherwise, never NULL.
+
+    Spark's JSON functions stop at the end of the first value. Read as the only element of an
+    array, an object with anything after it no longer parses.
+    """
+    text = _col(text)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(alone & F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{"), F.lit(False))
 
 
 def json_text(text: Column | str, path: str) -> Column:

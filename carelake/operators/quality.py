@@ -115,14 +115,11 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def summarize(report: DataFrame) -> DataFrame:
-    """Passed, failed and total checks of a report."""
+    """One row: total, passed and failed checks of a report, and the failed ones in order."""
+    failed = ~F.coalesce(F.col("passed"), F.lit(False))
     return report.agg(
-        F.count_if(F.col("passed")).cast("bigint").alias("passed"),
-        F.count_if(~F.col("passed")).cast("bigint").alias("failed"),
         F.count(F.lit(1)).alias("total"),
+        F.count_if(~failed).alias("passed"),
+        F.count_if(failed).alias("failed"),
+        F.array_sort(F.collect_list(F.when(failed, F.struct("layer", "target", "check", "value")))).alias("failures"),
     )
-
-
-def failures(report: DataFrame) -> DataFrame:
-    """The checks of a report that failed."""
-    return report.where(~F.col("passed"))

@@ -63,6 +63,11 @@ class ResourceSpec:
         return self.bronze_columns + added + HISTORY_COLUMNS
 
 
+def _finite(number):
+    """The number, or NULL for NaN and infinities, which only text can give."""
+    return F.when(~F.isnan(number) & (F.abs(number) < float("inf")), number)
+
+
 def _coding(p: Column, member: str, leaf: str) -> Column:
     return first(p[member]["coding"])[leaf]
 
@@ -130,7 +135,7 @@ OBSERVATION = ResourceSpec(
         "patient_ref": lambda p: p["subject"]["reference"],
         "encounter_ref": lambda p: p["encounter"]["reference"],
         "effective_dt": lambda p: p["effectiveDateTime"],
-        "value_quantity": lambda p: p["valueQuantity"]["value"],
+        "value_quantity": lambda p: _finite(p["valueQuantity"]["value"]),
         "value_unit": lambda p: p["valueQuantity"]["unit"],
         "value_string": lambda p: p["valueString"],
     },

@@ -443,7 +443,8 @@ def land_pages(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
         .partitionBy("resource_type", "load_date")
         .json(path)
     )
-    wh.log([(t, "raw", n, "SUCCESS", f"pages={page_counts.get(t, 0)}") for t, n in sorted(per_type.items())])
+    types = sorted({*page_counts, *per_type} - {None})
+    wh.log([(t, "raw", per_type.get(t, 0), "SUCCESS", f"pages={page_counts.get(t, 0)}") for t in types])
     return rows
 
 
@@ -454,7 +455,9 @@ def raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 
     ensure_utc(spark)
     root = fresh_location(spark, "landing")
-    land_pages(spark, read_table(spark, source_dir, "bundle_pages"), root)
+    landed = land_pages(spark, read_table(spark, source_dir, "bundle_pages"), root)
+    if landed.isEmpty():
+        return L.typed_envelopes(landed)
     stored = read_raw_jsonl(spark, Warehouse(spark, root).path("raw", "envelopes"))
     return L.typed_envelopes(stored)
 
@@ -490,9 +493,15 @@ def quality_checks(spark: SparkSession, source_dir: str, p: Pipeline) -> DataFra
     return Q.union_all(frames)
 
 
+def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many checks of the quality report passed and failed, with the list of the failed ones."""
+    return Q.summarize(quality_report(spark, source_dir))
+
+
 def recent_log_events(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` newest audit-log events (newest first, then by layer and resource)."""
-    log = read_table(spark, source_dir, "run_log")
+    ensure_utc(spark)
+    log = read_table(spark, source_dir, "run_log").withColumn("log_ts", F.col("log_ts").cast("timestamp"))
     return log.orderBy(F.desc("log_ts"), F.asc("layer"), F.asc("resource")).limit(n).select(
         "log_ts", "resource", "layer", "records_count", "status", "message"
     )

@@ -128,6 +128,38 @@ class Pipeline:
         )
         return result
 
+    def merge_late(self, resource: str, late: DataFrame, layers=("bronze", "silver")) -> int:
+        """Merge parsed rows whose load day was finished before they arrived; returns how many ids they belong to.
+
+        A late row can add, remove or re-date versions, so the whole history of its id is replayed from the
+        landed raw rows and the late ones. All other ids keep their rows, and rows known before change nothing.
+        """
+        spec, redone = spec_for(resource), 0
+        for layer in layers:
+            last = self.wh.last_finished(layer, spec.name)
+            if last is None:
+                continue
+            overdue = late.where(F.col("load_date") <= F.lit(last))
+            ids = overdue.select("fhir_id").distinct().checkpoint(eager=True)
+            redone = ids.count()
+            if not redone:
+                continue
+            landed = self._pending(bronze_rows(self.spark, self.source_dir, spec.name), None, last)
+            tables = dict(zip(("bronze", "silver"), replay(landed.unionByName(overdue).join(ids, "fhir_id", "left_semi"), spec.name, self.run_hour)))
+            columns = spec.bronze_columns if layer == "bronze" else spec.silver_columns
+            stored = self.wh.read(layer, spec.key, columns)
+            fresh = tables[layer].select(*columns).checkpoint(eager=True)
+            old_days = stored.join(ids, "fhir_id", "left_semi").select("load_date")
+            touched = old_days.union(fresh.select("load_date")).distinct().checkpoint(eager=True)
+            kept = stored.join(touched, "load_date", "left_semi").join(ids, "fhir_id", "left_anti").select(*columns)
+            update = kept.unionByName(fresh).checkpoint(eager=True)
+            emptied = touched.join(update.select("load_date").distinct(), "load_date", "left_anti")
+            self.wh.replace_partitions(update, layer, spec.key, staged=True)
+            if days := self._days(emptied):
+                self._drop_days(spec, layer, days)
+            self.wh.log([(spec.name, layer, fresh.count(), "SUCCESS", f"late rows of {redone} resources merged")])
+        return redone
+
     def _days(self, picks: DataFrame) -> list[dt.date]:
         return sorted(r[0] for r in picks.select("load_date").distinct().collect())
 
@@ -224,7 +256,8 @@ class Pipeline:
         ``tables`` limits the build to some tables and what they are built from.
         Tables are built in dependency order, each from the stored tables before
         it, so no plan is computed twice. A missing silver table stops the build
-        before anything is written.
+        before anything is written; any other failure is logged and the later tables
+        are still built before it is raised.
         """
         wanted = set(tables or marts.GOLD_TABLES)
         for t in list(wanted):
@@ -239,14 +272,21 @@ class Pipeline:
             "gold_patient_summary": lambda: marts.patient_summary(*(self.gold(t) for t in GOLD_INPUTS)),
             "gold_condition_prevalence": lambda: marts.condition_prevalence(self.gold("gold_condition_fact")),
         }
-        counts = []
+        counts, failed = [], {}
         for table_name in order:
-            self.wh.overwrite(builders[table_name](), "gold", table_name, partition_by=None)
-            stored = self.gold(table_name)
-            stored.createOrReplaceTempView(table_name)
-            n = stored.count()
+            try:
+                self.wh.overwrite(builders[table_name](), "gold", table_name, partition_by=None)
+                stored = self.gold(table_name)
+                stored.createOrReplaceTempView(table_name)
+                n = stored.count()
+            except Exception as exc:
+                failed[table_name] = exc
+                self.wh.log([(table_name, "gold", None, "ERROR", f"{type(exc).__name__}: {exc}")])
+                continue
             counts.append((table_name, n))
             self.wh.log([(table_name, "gold", n, "SUCCESS", "")])
+        if failed:
+            raise RuntimeError(f"gold tables failed: {', '.join(failed)}") from next(iter(failed.values()))
         return self.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
     def gold(self, table_name: str) -> DataFrame:
@@ -265,12 +305,12 @@ class Pipeline:
                 self.advance(r, until)
             except Exception as exc:
                 failures.append((r, exc))
-                self.wh.log([(r, "silver", None, "ERROR", f"{type(exc).__name__}: {exc}"[:2000])])
+                self.wh.log([(r, "silver", None, "ERROR", f"{type(exc).__name__}: {exc}")])
         try:
             self.publish_gold()
         except Exception as exc:
             failures.append(("gold", exc))
-            self.wh.log([("gold", "gold", None, "ERROR", f"{type(exc).__name__}: {exc}"[:2000])])
+            self.wh.log([("gold", "gold", None, "ERROR", f"{type(exc).__name__}: {exc}")])
         if failures:
             names = ", ".join(n for n, _ in failures)
             raise RuntimeError(f"refresh failed for {names}") from failures[0][1]

@@ -32,9 +32,12 @@ PAGES_SCHEMA = T.StructType(
 )
 
 
-def table_stream(spark: SparkSession, source_dir: str, pattern: str, schema: T.StructType) -> DataFrame:
-    """Landed Parquet files of a folder whose names match ``pattern``, read as a stream."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", pattern).parquet(source_dir)
+def table_stream(spark: SparkSession, source_dir: str, file_name: str, schema: T.StructType) -> DataFrame:
+    """A landed Parquet table read as a stream, whether it is one file or a folder of part files.
+
+    File streams take folders or patterns; as a pattern, the name matches either.
+    """
+    return spark.readStream.schema(schema).parquet(f"{source_dir}/{file_name[:-1]}[{file_name[-1]}]")
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
@@ -53,7 +56,8 @@ def maintain_layers(spark: SparkSession, source_dir: str, resource: str, root: s
     """Keeps a type's bronze (and silver) tables up to date from its raw envelopes read as a stream.
 
     Each micro-batch holds whole load days in ascending order; it is upserted with
-    the daily rules, and its dropped rows are quarantined per load day.
+    the daily rules, and its dropped rows are quarantined. Rows of
+    finished load days are merged into the stored history.
     """
     ensure_utc(spark)
     p = Pipeline(spark, source_dir, root)
@@ -63,8 +67,11 @@ def maintain_layers(spark: SparkSession, source_dir: str, resource: str, root: s
         staged = batch.checkpoint(eager=True)
         dropped = D.malformed_resources(staged)
         if not dropped.isEmpty():
-            dropped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(quarantine)
-        p.advance(resource, layers=layers, rows=parse_resources(staged, resource))
+            # A folder for each batch: a repeated batch replaces its own rows and no others.
+            dropped.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        rows = parse_resources(staged, resource)
+        p.merge_late(resource, rows, layers)
+        p.advance(resource, layers=layers, rows=rows)
 
     stream = table_stream(spark, source_dir, f"{RAW_TABLES[resource]}.parquet", RAW_SCHEMA)
     run_until_caught_up(stream, on_batch, f"{root}/_streams/{resource.lower()}")

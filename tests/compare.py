@@ -5,8 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import glob
+import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -23,10 +23,8 @@ def duck(source_dir: str, sql: str):
 
 
 def norm(v):
-    if isinstance(v, float):
-        return round(v, 5)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 5)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,17 +38,25 @@ def norm(v):
     return v
 
 
-def multiset(rows) -> Counter:
-    return Counter(tuple(norm(v) for v in r) for r in rows)
+def same(a, b) -> bool:
+    """Equal values; floating results may differ in their last digits."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-5) or (a != a and b != b)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(same, a, b))
+    return a == b
+
+
+def order(row) -> tuple:
+    """Rows sort by all that isn't a floating number first, so close numbers still pair up."""
+    return repr([v for v in row if not isinstance(v, float)]), repr([round(v, 3) for v in row if isinstance(v, float)])
 
 
 def compare(spark_df, source_dir: str, sql: str) -> tuple[bool, str]:
     cols, expected = duck(source_dir, sql)
-    got_df = spark_df.select(*cols)
-    got = [tuple(r) for r in got_df.collect()]
-    a, b = multiset(got), multiset(expected)
-    if a == b:
+    got = sorted((norm(tuple(r)) for r in spark_df.select(*cols).collect()), key=order)
+    expected = sorted((norm(r) for r in expected), key=order)
+    differing = [(a, b) for a, b in zip(got, expected) if not same(a, b)]
+    if len(got) == len(expected) and not differing:
         return True, f"{len(got)} rows equal"
-    extra = list((a - b).elements())[:3]
-    missing = list((b - a).elements())[:3]
-    return False, f"spark {len(got)} rows, sql {len(expected)} rows; only spark: {extra}; only sql: {missing}"
+    return False, f"spark {len(got)} rows, sql {len(expected)} rows; spark and sql: {differing[:3]}"
