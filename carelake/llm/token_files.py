@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.storage import stored
 from carelake.llm.sums import summed
-from carelake.llm.vocabulary import Memo, Vocabulary, slices, spaced_pieces
+from carelake.llm.vocabulary import Vocabulary, spaced_pieces
 
 _BITS = 20
 _LEAST = np.uint64(1 << 31)
@@ -30,24 +30,44 @@ _LANES, _STEPS = 32, 256
 _BLOCK_TOKENS = 1 << 18
 
 
+class _Pieces(dict):
+    """Ids of pieces of text that follow a space, each worked out when first asked for.
+
+    When ``limit`` pieces are held, they become the older half; those asked for again move on, the rest is let go.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 400_000):
+        super().__init__()
+        self._encode, self._limit = encode, limit
+        self._older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._older.get(piece)
+        if ids is None:
+            ids = self._encode(" " + piece)
+        if len(self) >= self._limit:
+            self._older = dict(self)
+            self.clear()
+        self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Ids of texts by the tokenizers library; pieces of text that come again are looked up."""
 
     def __init__(self, text: str):
         self._vocabulary = Vocabulary(text)
-        self._by_piece = Memo(lambda pieces: self._encode([" " + piece for piece in pieces]), limit=800_000)
+        self._by_piece = _Pieces(self._encode)
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        coded = self._vocabulary.library.encode_batch(pieces, add_special_tokens=False)
-        return [np.array(c.ids, dtype="<u4").tobytes() for c in coded]
+    def _encode(self, piece: str) -> bytes:
+        return np.array(self._vocabulary.library.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        segments = [self._vocabulary.segments(text) for text in texts]
-        pieces = [[spaced_pieces(part) if i % 2 == 0 else (part, []) for i, part in enumerate(s)] for s in segments]
-        known = self._by_piece.learn(rest for parts in pieces for _, rest in parts)
-        first = iter(self._encode([lead for parts in pieces for lead, _ in parts]))
-        for parts in pieces:
-            yield b"".join([x for _, rest in parts for x in (next(first), *map(known.__getitem__, rest))])
+    def __call__(self, text: str) -> bytes:
+        coded = []
+        for i, segment in enumerate(self._vocabulary.segments(text)):
+            first, rest = (segment, []) if i % 2 else spaced_pieces(segment)
+            coded += [self._encode(first), *map(self._by_piece.__getitem__, rest)]
+        return b"".join(coded)
 
 
 @functools.lru_cache(maxsize=1)
@@ -63,7 +83,7 @@ def token_ids(text: Column, vocabulary: str, end: int) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             encoder = _encoder(vocabulary)
-            yield pd.Series([ids + last for texts in slices(batch) for ids in encoder(texts)], dtype=object)
+            yield pd.Series([encoder(text or "") + last for text in batch], dtype=object)
 
     return encode(text)
 
