@@ -223,19 +223,3 @@ def encounter_duration_stats(enc_fact: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("total"), F.asc_nulls_first("encounter_class"))
     )
-
-
-def build_gold(current: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """All six gold tables from the current silver rows of the four types (keyed by type name)."""
-    profile = patient_profile(current["Patient"], as_of)
-    enc = encounter_fact(current["Encounter"], profile)
-    obs = observation_fact(current["Observation"])
-    cond = condition_fact(current["Condition"])
-    return {
-        "gold_patient_profile": profile,
-        "gold_encounter_fact": enc,
-        "gold_observation_fact": obs,
-        "gold_condition_fact": cond,
-        "gold_patient_summary": patient_summary(profile, enc, obs, cond),
-        "gold_condition_prevalence": condition_prevalence(cond),
-    }

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carelake.functions.clinical import run_instant
 
@@ -62,18 +61,23 @@ def field_changes(history: DataFrame, fields=PATIENT_COMPARED_FIELDS) -> DataFra
     )
 
 
-def cosmetic_versions(history: DataFrame, resource: str, payload_schema: T.StructType) -> DataFrame:
-    """Versions whose payload equals the previous version's apart from `meta`, member order, spacing and number form.
+def comparable_payload(text: Column) -> Column:
+    """A JSON object's text without its top-level `meta`, the same for payloads that are equal as JSON values.
 
-    Payloads are read against one schema inferred from all of them, so members
-    land in a fixed order and numbers in one type (72 and 72.0 meet); written
-    back without the top-level `meta`, equal values give equal text.
+    Members are sorted and spacing goes; 72, 72.0 and 7.2e1 meet, while 72 and "72", or null and a missing member,
+    stay apart. Text that names a member twice is compared as it stands. Numbers with an exponent that reach
+    ten million differ from the same number written out.
     """
-    doc = F.from_json("raw_json", payload_schema)
-    if "meta" in payload_schema.fieldNames():
-        doc = doc.dropFields("meta")
+    members = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    plain = F.to_json(F.map_filter(members, lambda name, _: name != "meta"))
+    # Strings are matched first and put back, so only numbers lose a trailing ".0".
+    return F.coalesce(F.regexp_replace(plain, r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<=\d)\.0(?=[,}\]])', "$1"), text)
+
+
+def cosmetic_versions(history: DataFrame, resource: str) -> DataFrame:
+    """Versions whose payload equals the previous version's apart from `meta`, member order, spacing and number form."""
     by_version = Window.partitionBy("fhir_id").orderBy("scd_version")
-    canon = history.select("fhir_id", "scd_version", F.sha2(F.to_json(doc), 256).alias("_canon"))
+    canon = history.select("fhir_id", "scd_version", F.sha2(comparable_payload(F.col("raw_json")), 256).alias("_canon"))
     with_prev = canon.withColumn("_prev_canon", F.lag("_canon").over(by_version)).withColumn(
         "_prev_version", F.lag("scd_version").over(by_version)
     )

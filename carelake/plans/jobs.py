@@ -9,7 +9,6 @@ tables with the same operators (`Layers`), so each runs as one Spark plan.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +59,22 @@ class Layers:
     def current(self, resource: str) -> DataFrame:
         return M.current_rows(self.silver(resource))
 
-    @cached_property
-    def gold(self) -> dict[str, DataFrame]:
-        return M.build_gold({r: self.current(r) for r in RESOURCE_TYPES}, self.as_of)
+    def gold(self, table: str) -> DataFrame:
+        """One gold table; only the resource types that it is made of are read."""
+        build = {
+            "gold_patient_profile": lambda: M.patient_profile(self.current("Patient"), self.as_of),
+            "gold_encounter_fact": lambda: M.encounter_fact(self.current("Encounter"), self.gold("gold_patient_profile")),
+            "gold_observation_fact": lambda: M.observation_fact(self.current("Observation")),
+            "gold_condition_fact": lambda: M.condition_fact(self.current("Condition")),
+            "gold_patient_summary": lambda: M.patient_summary(
+                self.gold("gold_patient_profile"),
+                self.gold("gold_encounter_fact"),
+                self.gold("gold_observation_fact"),
+                self.gold("gold_condition_fact"),
+            ),
+            "gold_condition_prevalence": lambda: M.condition_prevalence(self.gold("gold_condition_fact")),
+        }
+        return build[table]()
 
 
 def _pipeline(spark: SparkSession, source_dir: str, label: str) -> Pipeline:
@@ -216,67 +228,67 @@ def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.top_conditions(Layers(spark, source_dir).gold["gold_condition_prevalence"])
+    return M.top_conditions(Layers(spark, source_dir).gold("gold_condition_prevalence"))
 
 
 def gender_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.gender_distribution(Layers(spark, source_dir).gold["gold_patient_summary"])
+    return M.gender_distribution(Layers(spark, source_dir).gold("gold_patient_summary"))
 
 
 def encounter_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.encounter_duration_stats(Layers(spark, source_dir).gold["gold_encounter_fact"])
+    return M.encounter_duration_stats(Layers(spark, source_dir).gold("gold_encounter_fact"))
 
 
 # --- analytics over gold ----------------------------------------------------------------------
 
 
 def observation_value_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.observation_value_stats(Layers(spark, source_dir).gold["gold_observation_fact"])
+    return A.observation_value_stats(Layers(spark, source_dir).gold("gold_observation_fact"))
 
 
 def latest_observation_per_patient_code(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.latest_observation_per_patient_code(Layers(spark, source_dir).gold["gold_observation_fact"])
+    return A.latest_observation_per_patient_code(Layers(spark, source_dir).gold("gold_observation_fact"))
 
 
 def encounter_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.encounter_monthly_volume(Layers(spark, source_dir).gold["gold_encounter_fact"])
+    return A.encounter_monthly_volume(Layers(spark, source_dir).gold("gold_encounter_fact"))
 
 
 def observations_per_encounter(spark: SparkSession, source_dir: str) -> DataFrame:
     g = Layers(spark, source_dir).gold
-    return A.observations_per_encounter(g["gold_observation_fact"], g["gold_encounter_fact"])
+    return A.observations_per_encounter(g("gold_observation_fact"), g("gold_encounter_fact"))
 
 
 def condition_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.condition_cooccurrence(Layers(spark, source_dir).gold["gold_condition_fact"])
+    return A.condition_cooccurrence(Layers(spark, source_dir).gold("gold_condition_fact"))
 
 
 def negative_duration_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.negative_duration_encounters(Layers(spark, source_dir).gold["gold_encounter_fact"])
+    return A.negative_duration_encounters(Layers(spark, source_dir).gold("gold_encounter_fact"))
 
 
 def code_display_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.code_display_variants(Layers(spark, source_dir).gold["gold_condition_fact"])
+    return A.code_display_variants(Layers(spark, source_dir).gold("gold_condition_fact"))
 
 
 def orphan_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
     g = Layers(spark, source_dir).gold
-    return A.orphan_encounters(g["gold_encounter_fact"], g["gold_patient_profile"])
+    return A.orphan_encounters(g("gold_encounter_fact"), g("gold_patient_profile"))
 
 
 def referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     g = Layers(spark, source_dir).gold
     return A.referential_integrity(
-        g["gold_patient_profile"], g["gold_encounter_fact"], g["gold_observation_fact"], g["gold_condition_fact"]
+        g("gold_patient_profile"), g("gold_encounter_fact"), g("gold_observation_fact"), g("gold_condition_fact")
     )
 
 
 def approx_condition_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.approx_condition_patients(Layers(spark, source_dir).gold["gold_condition_fact"])
+    return A.approx_condition_patients(Layers(spark, source_dir).gold("gold_condition_fact"))
 
 
 def approx_observation_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.approx_observation_quantiles(Layers(spark, source_dir).gold["gold_observation_fact"])
+    return A.approx_observation_quantiles(Layers(spark, source_dir).gold("gold_observation_fact"))
 
 
 def approx_daily_patients(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,16 +325,8 @@ def patient_field_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cosmetic_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """History versions that only reorder, respace or restamp the previous version's payload."""
-    from carelake.operators.flatten import infer_payload_schema
-
     layers = Layers(spark, source_dir)
-    root = fresh_location(spark, "cosmetic")
-    parts = []
-    for r in RESOURCE_TYPES:
-        history = layers.silver(r)
-        schema = infer_payload_schema(spark, history, f"{root}/{r.lower()}")
-        parts.append(V.cosmetic_versions(history, r, schema))
-    return Q.union_all(parts)
+    return Q.union_all([V.cosmetic_versions(layers.silver(r), r) for r in RESOURCE_TYPES])
 
 
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -345,7 +349,7 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         silver = layers.silver(r).agg(
             F.count(F.lit(1)).alias("silver_rows"), F.count_if("scd_is_current").cast("bigint").alias("silver_current_rows")
         ).select(key, "*")
-        gold = layers.gold[gold_of[r]].agg(F.count(F.lit(1)).alias("gold_rows")).select(key, "*")
+        gold = layers.gold(gold_of[r]).agg(F.count(F.lit(1)).alias("gold_rows")).select(key, "*")
         row = raw
         for other in (kept, bronze, silver, gold):
             row = row.join(other, "resource_type")
