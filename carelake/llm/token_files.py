@@ -10,6 +10,7 @@ turns. Each block carries a checksum of its ids.
 from __future__ import annotations
 
 import functools
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -55,34 +56,43 @@ class _Pieces(dict):
 class Encoder:
     """Ids of texts by the tokenizers library; pieces of text that come again are looked up."""
 
-    def __init__(self, text: str):
+    def __init__(self, text: str, width: int):
+        self._letter = {2: "H", 4: "I"}[width]
         self._vocabulary = Vocabulary(text)
+        self._model = self._vocabulary.library.model
         self._by_piece = _Pieces(self._encode)
 
     def _encode(self, piece: str) -> bytes:
-        return np.array(self._vocabulary.library.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = [token.id for word in self._vocabulary.words(piece) for token in self._model.tokenize(word)]
+        return self.packed(*ids)
+
+    def packed(self, *ids: int) -> bytes:
+        return struct.pack(f"<{len(ids)}{self._letter}", *ids)
 
     def __call__(self, text: str) -> bytes:
         coded = []
         for i, segment in enumerate(self._vocabulary.segments(text)):
-            first, rest = (segment, []) if i % 2 else spaced_pieces(segment)
-            coded += [self._encode(first), *map(self._by_piece.__getitem__, rest)]
+            if i % 2:
+                coded.append(self.packed(self._vocabulary.special[segment]))
+            else:
+                first, rest = spaced_pieces(segment)
+                coded += [self._encode(first), *map(self._by_piece.__getitem__, rest)]
         return b"".join(coded)
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> Encoder:
-    return Encoder(vocabulary)
+def _encoder(vocabulary: str, width: int) -> Encoder:
+    return Encoder(vocabulary, width)
 
 
-def token_ids(text: Column, vocabulary: str, end: int) -> Column:
-    """Each whole text's ids and then the id ``end``, as little-endian unsigned 32-bit integers."""
-    last = np.array([end], dtype="<u4").tobytes()
+def token_ids(text: Column, vocabulary: str, end: int, width: int = 4) -> Column:
+    """Each whole text's ids and then the id ``end``, as little-endian unsigned integers of ``width`` bytes (2 or 4)."""
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            encoder = _encoder(vocabulary)
+            encoder = _encoder(vocabulary, width)
+            last = encoder.packed(end)
             yield pd.Series([encoder(text or "") + last for text in batch], dtype=object)
 
     return encode(text)
@@ -143,14 +153,16 @@ def write_tokens(docs: DataFrame, vocabulary: str, end: int = 0, id_col: str = "
 
     Null and empty texts hold the end id alone. Rows with one id follow each other in the order of their ids' bytes.
     """
-    coded = stored(docs.select(F.col(id_col).alias("doc_id"), token_ids(F.col(text_col), vocabulary, end).alias("ids")))
-    size = 1 + max([end, *Vocabulary(vocabulary).ids.values(), *Vocabulary(vocabulary).special.values()])
+    known = Vocabulary(vocabulary)
+    size = 1 + max([end, *known.ids.values(), *known.special.values()])
+    width = 2 if size <= 1 << 16 else 4  # ids on their way to the blocks take no more room than they need
+    coded = stored(docs.select(F.col(id_col).alias("doc_id"), token_ids(F.col(text_col), vocabulary, end, width).alias("ids")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(size)
         for batch in batches:
             for ids in batch.column("ids"):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"), minlength=size)
+                total += np.bincount(np.frombuffer(ids.as_buffer(), dtype=f"<u{width}"), minlength=size)
         return total
 
     counts = summed(coded, count)
@@ -164,9 +176,9 @@ def write_tokens(docs: DataFrame, vocabulary: str, end: int = 0, id_col: str = "
         )
 
         def packed(ids: list, texts: list[bytes]) -> pa.RecordBatch:
-            data = b"".join(texts)
-            words, states, starts = coder.encode(np.frombuffer(data, dtype="<u4"))
-            row = [part, block, ids, [len(t) // 4 for t in texts], words, states, starts.tolist(), zlib.crc32(data)]
+            data = np.frombuffer(b"".join(texts), dtype=f"<u{width}").astype("<u4")
+            words, states, starts = coder.encode(data)
+            row = [part, block, ids, [len(t) // width for t in texts], words, states, starts.tolist(), zlib.crc32(data)]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema, strict=True)], schema=schema)
 
         ids, texts, held = [], [], 0
@@ -174,7 +186,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, end: int = 0, id_col: str = "
             for doc_id, data in zip(batch.column("doc_id"), batch.column("ids"), strict=True):
                 ids.append(doc_id.as_py())
                 texts.append(data.as_py())
-                held += len(texts[-1]) // 4
+                held += len(texts[-1]) // width
                 if held >= _BLOCK_TOKENS:
                     yield packed(ids, texts)
                     ids, texts, held, block = [], [], 0, block + 1

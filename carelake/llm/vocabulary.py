@@ -16,11 +16,13 @@ from tokenizers import Tokenizer
 # A single space between two visible characters always starts a new word, so texts can be cut there.
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 
-# The split patterns of the two supported families, for pieces of ASCII characters only.
+# Texts of ASCII characters and the accented letters of Latin-1 are split here, by the patterns of the two
+# supported families. No Unicode version or normal form treats these characters differently.
+_PLAIN = re.compile(r"[\x00-\x7FÀ-ÖØ-öø-ÿ]*")
 _SPACED_WORDS = re.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[^\sA-Za-z0-9À-ÖØ-öø-ÿ]+|\s+(?!\S)|\s+", re.ASCII
 )
-_BARE_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+_BARE_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+", re.ASCII)
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -42,7 +44,7 @@ def byte_alphabet() -> list[str]:
 class Vocabulary:
     """A tokenizer file, with the splitting into words that comes before the merges.
 
-    Words are strings over the byte alphabet. Pieces with other than ASCII characters
+    Words are strings over the byte alphabet. Pieces with other than plain Latin characters
     go through the library's own normaliser and splitter, so its Unicode tables decide.
     """
 
@@ -62,7 +64,7 @@ class Vocabulary:
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if added else None
         self._lower = self.library.normalizer is not None
         self._pattern = _BARE_WORDS if self._lower else _SPACED_WORDS
-        self._to_alphabet = {byte: char for byte, char in enumerate(byte_alphabet()) if byte < 128}
+        self._to_alphabet = dict(enumerate(byte_alphabet()))
 
     def segments(self, text: str) -> list[str]:
         """The text cut at special tokens, which stand at the odd places."""
@@ -70,8 +72,10 @@ class Vocabulary:
 
     def words(self, piece: str) -> list[str]:
         """The words of a piece of text, over the byte alphabet."""
-        if piece.isascii():
+        if _PLAIN.fullmatch(piece):
             found = self._pattern.findall(piece.lower() if self._lower else piece)
+            if not piece.isascii():
+                found = [word.encode().decode("latin-1") for word in found]
             return [word.translate(self._to_alphabet) for word in found]
         if self._lower:
             piece = self.library.normalizer.normalize_str(piece)

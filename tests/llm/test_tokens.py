@@ -13,12 +13,13 @@ from carelake.llm.vocabulary import Vocabulary, read_vocabulary
 ODD = [
     None, "", " ", "  a  b", "a\n b\n\n c \t d", "<|endoftext|>x<|endoftext|> <|startoftext|> y", "'s it's I'LL don't",
     "\x1c a\x1cb \x85 x", "a" * 5000, "日本語のテキスト 漢字かな交じり文", "é ́x ΑΣ Σ İI ﬁ", "🙂🙂👨‍👩‍👧 a", "1234 56 7.8", "</w> a</w> <|endoftext",
+    "ÀÉ's ÷×ß ÿx²ª µm º1½ Øre\xa0x naïve,",
 ]
 
 
 def texts():
     rng = random.Random(3)
-    return ODD + ["".join(rng.choice("ab é\n\t'sS1.<>|日́ hetin") for _ in range(60)) for _ in range(400)]
+    return ODD + ["".join(rng.choice("ab éÉ÷\n\t'sS1.<>|日́ hetin") for _ in range(60)) for _ in range(400)]
 
 
 @pytest.fixture(scope="module")
