@@ -89,16 +89,16 @@ def _texts(batches: Iterator[pa.RecordBatch], rows: int = _SLICE) -> Iterator[li
             yield batch.column("text").slice(start, rows).to_pylist()
 
 
-def _spread(passages: Passages, weight: np.ndarray, random: np.ndarray) -> np.ndarray:
-    """The passages' share of (A'A) times a random matrix, for the matrix A of weighted passages."""
-    result = np.zeros_like(random)
-    seen = passages.sums(weight[:, None] * random)[passages.chunk]
+def _add_spread(total: np.ndarray, passages: Passages, weighted: np.ndarray) -> None:
+    """Add the passages' share of B'B times a random matrix, where B counts the words of each passage.
+
+    ``weighted`` is the random matrix with each word's row times its weight.
+    """
     order = np.argsort(passages.known, kind="stable")
     known = passages.known[order]
     if len(known):
         start = np.flatnonzero(np.r_[True, known[1:] != known[:-1]])
-        result[known[start]] = _run_sums(seen[order], start) * weight[known[start], None]
-    return result
+        total[known[start]] += _run_sums(passages.sums(weighted)[passages.chunk[order]], start)
 
 
 def _search_block(docs: DataFrame, items: list, rank: int, cosine: float, overlap: float, answer_share: float) -> DataFrame:
@@ -117,16 +117,17 @@ def _search_block(docs: DataFrame, items: list, rank: int, cosine: float, overla
     # Words that one chunk in 100 holds say little about where a passage comes from.
     weight = np.log(np.maximum(1, (counts[-1] + 1) / (_COMMON * counts[:-1] + 1)))
     telling = {word: i for word, i in numbers.items() if weight[i] > 0}
-    random = np.random.default_rng(0).normal(size=(size, min(size, rank + 16)))
+    weighted = weight[:, None] * np.random.default_rng(0).normal(size=(size, min(size, rank + 16)))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros_like(random)
+        total = np.zeros_like(weighted)
         for texts in _texts(batches):
-            total += _spread(Passages.of(texts, telling), weight, random)
+            _add_spread(total, Passages.of(texts, telling), weighted)
         return total
 
-    corpus = summed(docs.select("text"), spread)
-    own = _spread(Passages.of([item.text for item in items], telling), weight, random)
+    corpus, own = weight[:, None] * summed(docs.select("text"), spread), np.zeros_like(weighted)
+    _add_spread(own, Passages.of([item.text for item in items], telling), weighted)
+    own *= weight[:, None]
     # Both sides weigh alike, so a large corpus can't push the benchmark's directions out.
     joint = corpus / max(np.linalg.norm(corpus), 1e-12) + own / max(np.linalg.norm(own), 1e-12)
     latent = weight[:, None] * np.linalg.svd(joint, full_matrices=False)[0][:, :rank]
@@ -146,12 +147,15 @@ def _search_block(docs: DataFrame, items: list, rank: int, cosine: float, overla
                 place = passages.sums(latent)
                 place /= np.maximum(np.linalg.norm(place, axis=1, keepdims=True), 1e-12)
                 near = place @ vectors.T
-                for passage, item in np.argwhere(near >= cosine).tolist():
+                for at in np.flatnonzero(near >= cosine).tolist():
+                    passage, item = divmod(at, len(asked))
                     text, wanted = int(passages.text[passage]), asked[item]
                     start = (passage - int(passages.first[text])) * _CHUNK
                     region = passages.words[text][max(0, start - len(wanted)) : start + 2 * _CHUNK + len(wanted)]
+                    if len(answers[item].intersection(region)) < answer_share * len(answers[item]):
+                        continue
                     share = common_subsequence(wanted, region) / len(wanted)
-                    if share >= overlap and len(answers[item].intersection(region)) >= answer_share * len(answers[item]):
+                    if share >= overlap:
                         key = (offset + text, item)
                         found[key] = max(found.get(key, (0.0, 0.0)), (share, float(near[passage, item])))
             rows = pa.array([row for row, _ in found], pa.int64())
