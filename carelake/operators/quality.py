@@ -95,14 +95,15 @@ def log_checks(log: DataFrame, target: str = "run_log") -> DataFrame:
 
 
 def guarded(spark: SparkSession, load: Callable[[], DataFrame | None], check: Callable[[DataFrame, str], DataFrame], layer: str, target: str, names) -> DataFrame:
-    """Runs a table's checks, or reports them failed when the table cannot be read."""
+    """Runs a table's checks, or reports them failed when the table cannot be read.
+
+    The checks, a few rows, are worked out here, so that damage inside the files shows up too.
+    """
     try:
         df = load()
         if df is None:
             return unreadable(spark, layer, target, names)
-        result = check(df, target)
-        result.schema
-        return result
+        return spark.createDataFrame(check(df, target).collect(), RESULT_SCHEMA)
     except Exception:
         return unreadable(spark, layer, target, names)
 

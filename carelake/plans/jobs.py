@@ -21,7 +21,7 @@ from carelake.operators import marts as M
 from carelake.operators import quality as Q
 from carelake.operators import versions as V
 from carelake.operators.history import latest_per_key
-from carelake.operators.resources import RESOURCE_TYPES, cleanse, spec_for
+from carelake.operators.resources import RESOURCE_TYPES, cleanse, parse_resources, spec_for
 from carelake.plans.pipeline import Pipeline, bronze_rows, replay, silver_needed
 from carelake.sources.tables import RAW_TABLES, ensure_utc, fresh_location, read_all_raw, read_raw, read_table
 
@@ -466,6 +466,20 @@ def raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.typed_envelopes(stored)
 
 
+def landed_condition_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lands the search-result pages, then builds the condition history from the stored JSON Lines."""
+    from carelake.sources.tables import read_raw_jsonl
+    from carelake.sources.warehouse import Warehouse
+
+    ensure_utc(spark)
+    root = fresh_location(spark, "landed-history")
+    landed = land_pages(spark, read_table(spark, source_dir, "bundle_pages"), root)
+    if not landed.isEmpty():
+        landed = read_raw_jsonl(spark, Warehouse(spark, root).path("raw", "envelopes"))
+    conditions = parse_resources(landed.where(F.col("resource_type") == "Condition"), "Condition")
+    return replay(conditions, "Condition")[1]
+
+
 def bundle_paging(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.bundle_paging(read_table(spark, source_dir, "bundle_pages"))
 

@@ -156,7 +156,7 @@ class Pipeline:
             emptied = touched.join(update.select("load_date").distinct(), "load_date", "left_anti")
             self.wh.replace_partitions(update, layer, spec.key, staged=True)
             if days := self._days(emptied):
-                self._drop_days(spec, layer, days)
+                self.wh.empty_partitions(layer, spec.key, days)
             self.wh.log([(spec.name, layer, fresh.count(), "SUCCESS", f"late rows of {redone} resources merged")])
         return redone
 
@@ -189,7 +189,7 @@ class Pipeline:
             written = incoming.count()
             self.wh.replace_partitions(update, "bronze", name, staged=True)
             if emptied:
-                self._drop_days(spec, "bronze", emptied)
+                self.wh.empty_partitions("bronze", name, emptied)
         self.wh.mark_finished("bronze", spec.name, days)
         return written, days
 
@@ -224,16 +224,6 @@ class Pipeline:
         self.wh.mark_finished("silver", spec.name, days)
         return int(counts[0] or 0), int(counts[1] or 0), days
 
-    def _drop_days(self, spec, layer: str, days: list[dt.date]) -> None:
-        """Empties load days whose rows all moved to later days.
-
-        Dynamic overwrite only replaces partitions that receive rows, so the table
-        is rewritten without those days.
-        """
-        table = self.wh.read(layer, spec.key, spec.bronze_columns if layer == "bronze" else spec.silver_columns)
-        remaining = table.where(~F.col("load_date").isin(days)).checkpoint(eager=True)
-        self.wh.overwrite(remaining, layer, spec.key)
-
     # --- gold -----------------------------------------------------------------------------
 
     def silver(self, resource: str) -> DataFrame:

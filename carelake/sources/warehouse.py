@@ -1,14 +1,18 @@
 """Stored layers: bronze, silver and gold tables, the audit log and the progress record.
 
-Tables are Parquet folders. Layer tables are partitioned by ``load_date``; an
-update replaces only the partitions it touches (dynamic partition overwrite),
+A table is a folder of versions, each a Parquet folder; readers take the newest complete
+one, so a stop while a table is written leaves the one before it in place. Layer tables are partitioned by
+``load_date``; an update replaces only the partitions it touches (dynamic partition overwrite),
 after cutting the lineage with a reliable checkpoint so the plan never reads the
 files it overwrites. Audit events and finished load days are appended.
+
+A version goes when the run that wrote it has written the next one. Versions of earlier runs stay until they are removed by hand.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +41,29 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[tuple[str, str], str] = {}
 
     # --- paths and reads ------------------------------------------------------------------
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def location(self, layer: str, name: str) -> str:
+        """The folder with a table's files: its newest complete version, or the appended log itself."""
+        base = self.path(layer, name)
+        if layer == "log":
+            return base
+        fs, pattern = self._file_system(f"{base}/v-*/_SUCCESS")
+        complete = sorted(status.getPath().getParent().getName() for status in fs.globStatus(pattern) or [])
+        return f"{base}/{complete[-1] if complete else 'no-version'}"
+
+    def _file_system(self, path: str):
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self.spark._jsc.hadoopConfiguration()), found
+
     def read(self, layer: str, name: str, columns: list[str] | None = None) -> DataFrame:
         """A stored table; partition columns are put back in their declared place."""
-        df = self.spark.read.parquet(self.path(layer, name))
+        df = self.spark.read.parquet(self.location(layer, name))
         return df.select(*columns) if columns else df
 
     def try_read(self, layer: str, name: str, columns: list[str] | None = None) -> DataFrame | None:
@@ -60,16 +78,21 @@ class Warehouse:
     # --- writes ---------------------------------------------------------------------------
 
     def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: str | None = "load_date") -> None:
-        """Replaces a table's data and schema.
+        """Replaces a table's data and schema by a new version.
 
         Rows are rebalanced on the partition column first, so each load day is
         written by few tasks (the adaptive planner splits oversized days).
         """
         writer_df = df.hint("rebalance", partition_by) if partition_by else df
-        writer = writer_df.write.mode("overwrite")
+        writer = writer_df.write
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(layer, name))
+        version = f"{self.path(layer, name)}/v-{time.time_ns():020d}"
+        writer.parquet(version)
+        if replaced := self._written.get((layer, name)):
+            fs, folder = self._file_system(replaced)
+            fs.delete(folder, True)
+        self._written[layer, name] = version
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: str = "load_date", staged: bool = False) -> None:
         """Replaces the partitions present in ``df``; other partitions are kept.
@@ -85,9 +108,15 @@ class Warehouse:
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_by)
-            .parquet(self.path(layer, name))
+            .parquet(self.location(layer, name))
         )
 
+    def empty_partitions(self, layer: str, name: str, days: list[dt.date], partition_by: str = "load_date") -> None:
+        """Leaves no rows in some load days; other partitions are not touched."""
+        nothing = self.spark.createDataFrame([], self.read(layer, name).drop(partition_by).schema)
+        for day in days:
+            nothing.write.mode("overwrite").parquet(f"{self.location(layer, name)}/{partition_by}={day}")
+
     def count(self, layer: str, name: str) -> int | None:
         df = self.try_read(layer, name)
         return None if df is None else df.count()

@@ -2,8 +2,9 @@
 
 Each job reads a landed table as a file stream, processes what is available
 (``availableNow``) and stops; the checkpoint folder keeps the stream's progress,
-so a restart resumes after the last committed micro-batch. Micro-batch handlers
-are idempotent: bronze and silver steps skip load days already recorded as
+so a restart resumes after the last committed micro-batch. Give a job the same storage
+folder ``root`` on each call to go on where it stopped; without one it starts afresh.
+Micro-batch handlers are idempotent: bronze and silver steps skip load days already recorded as
 finished, and aggregate results are rewritten whole from the streaming state.
 """
 
@@ -78,28 +79,28 @@ def maintain_layers(spark: SparkSession, source_dir: str, resource: str, root: s
     return p
 
 
-def stream_bronze_observation(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_bronze_observation(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The bronze observation table maintained from the raw stream."""
-    return maintain_layers(spark, source_dir, "Observation", fresh_location(spark, "stream-bronze"), ("bronze",)).bronze("Observation")
+    return maintain_layers(spark, source_dir, "Observation", root or fresh_location(spark, "stream-bronze"), ("bronze",)).bronze("Observation")
 
 
-def stream_silver_condition(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_silver_condition(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The condition history maintained from the raw stream (bronze upsert, then one version step per day)."""
-    return maintain_layers(spark, source_dir, "Condition", fresh_location(spark, "stream-silver")).silver("Condition")
+    return maintain_layers(spark, source_dir, "Condition", root or fresh_location(spark, "stream-silver")).silver("Condition")
 
 
-def stream_condition_prevalence(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_condition_prevalence(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Condition prevalence kept current as condition envelopes stream in.
 
     After each micro-batch, the groups touched by conditions that changed (their
     old and new groups) are recomputed from the current conditions and replaced,
-    so a condition that moves between groups is never counted twice.
+    so a condition that moves between groups is never counted twice. A micro-batch that was
+    stopped midway may have changed the history already: when it comes again, all groups are recomputed.
     """
     ensure_utc(spark)
-    root = fresh_location(spark, "stream-prevalence")
+    root = root or fresh_location(spark, "stream-prevalence")
     p = Pipeline(spark, source_dir, root)
     group = ["condition_code", "condition_name", "condition_code_system"]
-    path = p.wh.path("gold", "gold_condition_prevalence")
 
     def current_groups(history: DataFrame) -> DataFrame:
         cur = M.current_rows(history)
@@ -112,13 +113,19 @@ def stream_condition_prevalence(spark: SparkSession, source_dir: str) -> DataFra
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         staged = batch.checkpoint(eager=True)
+        begun = p.wh.try_read("log", "prevalence_batches")
+        again = begun is not None and not begun.where(F.col("batch_id") == batch_id).isEmpty()
+        if not again:
+            spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(p.wh.path("log", "prevalence_batches"))
         before = p.wh.try_read("silver", "condition")
         before_groups = None if before is None else current_groups(before).checkpoint(eager=True)
-        p.advance("Condition", rows=parse_resources(staged, "Condition"))
+        rows = parse_resources(staged, "Condition")
+        p.merge_late("Condition", rows)
+        p.advance("Condition", rows=rows)
         after = p.silver("Condition")
         facts = M.condition_fact(M.current_rows(after))
         stored = p.wh.try_read("gold", "gold_condition_prevalence")
-        if stored is None or before_groups is None:
+        if again or stored is None or before_groups is None:
             result = M.condition_prevalence(facts)
         else:
             after_groups = current_groups(after)
@@ -132,20 +139,20 @@ def stream_condition_prevalence(spark: SparkSession, source_dir: str) -> DataFra
             keep = stored.join(touched, same_group, "left_anti")
             regrouped = facts.join(touched, [facts[c].eqNullSafe(touched[c]) for c in group], "left_semi")
             result = keep.unionByName(M.condition_prevalence(regrouped))
-        result.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+        p.wh.overwrite(result, "gold", "gold_condition_prevalence", partition_by=None)
 
     stream = table_stream(spark, source_dir, "raw_condition.parquet", RAW_SCHEMA)
     run_until_caught_up(stream, on_batch, f"{root}/_streams/prevalence")
     return p.wh.read("gold", "gold_condition_prevalence")
 
 
-def stream_raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lands pages as they arrive: envelope rows appended as JSON Lines per type and day, one audit row per batch and type.
+def stream_raw_landing(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Lands pages as they arrive: envelope rows as JSON Lines per type and day, one audit row per batch and type.
 
-    Finished micro-batches are recorded; a batch replayed after a restart is skipped.
+    Each micro-batch has its own folder, which a replay after a restart replaces; one recorded as finished is skipped.
     """
     ensure_utc(spark)
-    root = fresh_location(spark, "stream-landing")
+    root = root or fresh_location(spark, "stream-landing")
     wh = Warehouse(spark, root)
     path = wh.path("raw", "envelopes")
     done_path = wh.path("log", "landed_batches")
@@ -156,8 +163,8 @@ def stream_raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
             return
         rows = L.explode_bundles(pages).checkpoint(eager=True)
         counts = rows.groupBy("resource_type").agg(F.count(F.lit(1)).alias("n")).collect()
+        rows.write.mode("overwrite").partitionBy("resource_type", "load_date").json(f"{path}/batch={batch_id}")
         if counts:
-            rows.write.mode("append").partitionBy("resource_type", "load_date").json(path)
             wh.log([(r["resource_type"], "raw", r["n"], "SUCCESS", f"batch={batch_id}") for r in counts])
         else:
             wh.log([("all", "raw", 0, "WARNING", f"batch={batch_id} had no entries")])
@@ -170,21 +177,20 @@ def stream_raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.typed_envelopes(read_raw_jsonl(spark, path))
 
 
-def stream_ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_ingest_counts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Entry and page counts per type and load day, maintained from the four raw tables read as one stream.
 
     The streaming state holds one counter per (type, day, page), so rows of any
     day may arrive late; each micro-batch rewrites the page counters whole.
     """
     ensure_utc(spark)
-    root = fresh_location(spark, "stream-ingest")
+    root = root or fresh_location(spark, "stream-ingest")
     wh = Warehouse(spark, root)
-    path = wh.path("gold", "page_counters")
     stream = table_stream(spark, source_dir, "raw_*.parquet", RAW_SCHEMA)
     per_page = stream.groupBy("resource_type", "load_date", "bundle_id", "page_number").agg(F.count(F.lit(1)).alias("entries"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        wh.overwrite(batch, "gold", "page_counters", partition_by=None)
 
     run_until_caught_up(per_page, on_batch, f"{root}/_streams/ingest", output_mode="complete")
     counters = wh.read("gold", "page_counters")
@@ -193,15 +199,14 @@ def stream_ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def log_alert_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+def log_alert_windows(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """ERROR and WARNING events per UTC day, layer and resource, from the audit log read as a stream.
 
     No watermark: late events of any day still count; the state holds one row per group.
     """
     ensure_utc(spark)
-    root = fresh_location(spark, "stream-alerts")
+    root = root or fresh_location(spark, "stream-alerts")
     wh = Warehouse(spark, root)
-    path = wh.path("gold", "log_alerts")
     stream = table_stream(spark, source_dir, "run_log.parquet", LOG_SCHEMA)
     alerts = (
         stream.where(F.col("status").isin("ERROR", "WARNING"))
@@ -213,7 +218,7 @@ def log_alert_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        wh.overwrite(batch, "gold", "log_alerts", partition_by=None)
 
     run_until_caught_up(alerts, on_batch, f"{root}/_streams/alerts", output_mode="complete")
     return wh.read("gold", "log_alerts")
