@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from carelake.llm.sums import summed
 
 _CHUNK = 16
-_COMMON = 100
 #: So few texts at a time that their passages' vectors stay in the processor's cache.
 _SLICE = 64
 _PLAIN = bytes.maketrans(
@@ -114,19 +113,18 @@ def _search_block(docs: DataFrame, items: list, rank: int, cosine: float, overla
         return total
 
     counts = summed(docs.select("text"), count)
-    # Words that one chunk in 100 holds say little about where a passage comes from.
-    weight = np.log(np.maximum(1, (counts[-1] + 1) / (_COMMON * counts[:-1] + 1)))
-    telling = {word: i for word, i in numbers.items() if weight[i] > 0}
+    # Frequent words say little about where a passage comes from, but an item may consist of nothing else.
+    weight = np.log(1 + (counts[-1] + 1) / (counts[:-1] + 1))
     weighted = weight[:, None] * np.random.default_rng(0).normal(size=(size, min(size, rank + 16)))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros_like(weighted)
         for texts in _texts(batches):
-            _add_spread(total, Passages.of(texts, telling), weighted)
+            _add_spread(total, Passages.of(texts, numbers), weighted)
         return total
 
     corpus, own = weight[:, None] * summed(docs.select("text"), spread), np.zeros_like(weighted)
-    _add_spread(own, Passages.of([item.text for item in items], telling), weighted)
+    _add_spread(own, Passages.of([item.text for item in items], numbers), weighted)
     own *= weight[:, None]
     # Both sides weigh alike, so a large corpus can't push the benchmark's directions out.
     joint = corpus / max(np.linalg.norm(corpus), 1e-12) + own / max(np.linalg.norm(own), 1e-12)
@@ -138,26 +136,40 @@ def _search_block(docs: DataFrame, items: list, rank: int, cosine: float, overla
         rare = sorted(set(words), key=lambda w: (-weight[numbers[w]], w))[: max(1, len(words) // 2)]
         answers.append(set(plain_words(item.answer)) or set(rare))
     ids = [item.item_id for item in items]
+    distinct = [set(words) for words in asked]
+
+    def likely(item: int, held: set[bytes]) -> bool:
+        """Whether a stretch with these words can hold the item: one that fails needs no closer look."""
+        if len(answers[item] & held) < answer_share * len(answers[item]):
+            return False
+        return len(distinct[item] - held) <= (1 - overlap) * len(asked[item]) + 1e-9
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[tuple[int, int], tuple[float, float]] = {}
             for offset in range(0, batch.num_rows, _SLICE):
-                passages = Passages.of(batch.column("text").slice(offset, _SLICE).to_pylist(), telling)
+                passages = Passages.of(batch.column("text").slice(offset, _SLICE).to_pylist(), numbers)
                 place = passages.sums(latent)
                 place /= np.maximum(np.linalg.norm(place, axis=1, keepdims=True), 1e-12)
                 near = place @ vectors.T
-                for at in np.flatnonzero(near >= cosine).tolist():
-                    passage, item = divmod(at, len(asked))
-                    text, wanted = int(passages.text[passage]), asked[item]
-                    start = (passage - int(passages.first[text])) * _CHUNK
-                    region = passages.words[text][max(0, start - len(wanted)) : start + 2 * _CHUNK + len(wanted)]
-                    if len(answers[item].intersection(region)) < answer_share * len(answers[item]):
+                close = np.logical_or.reduceat(near >= cosine, passages.first, axis=0)
+                held: dict[int, set[bytes]] = {}
+                for text, item in np.argwhere(close).tolist():
+                    words, wanted = passages.words[text], asked[item]
+                    if text not in held:
+                        held[text] = set(words)
+                    if not likely(item, held[text]):
                         continue
-                    share = common_subsequence(wanted, region) / len(wanted)
-                    if share >= overlap:
-                        key = (offset + text, item)
-                        found[key] = max(found.get(key, (0.0, 0.0)), (share, float(near[passage, item])))
+                    begin = int(passages.first[text])
+                    size = max(1, -(-len(words) // _CHUNK))
+                    for at in np.flatnonzero(near[begin : begin + size, item] >= cosine).tolist():
+                        region = words[max(0, at * _CHUNK - len(wanted)) : (at + 2) * _CHUNK + len(wanted)]
+                        if not likely(item, set(region)):
+                            continue
+                        share = common_subsequence(wanted, region) / len(wanted)
+                        if share >= overlap:
+                            key = (offset + text, item)
+                            found[key] = max(found.get(key, (0.0, 0.0)), (share, float(near[begin + at, item])))
             rows = pa.array([row for row, _ in found], pa.int64())
             columns = [
                 batch.column("doc_id").take(rows),

@@ -54,6 +54,25 @@ def test_planted_passages_are_found_and_clean_documents_are_not(spark):
     assert find_leaks(table.where("false"), asked).count() == 0
 
 
+ITEM = "Which river flows past the old mill before it reaches the northern harbour of the town?"
+
+
+def leaks(spark, texts, items, answers=None):
+    """Pairs of document and item, both by their place in the lists."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = [(i, text, answers and answers[i]) for i, text in enumerate(items)]
+    benchmark = spark.createDataFrame(asked, "item_id long, text string, answer string")
+    return {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark if answers else benchmark.drop("answer")).collect()}
+
+
+@pytest.mark.parametrize("holders", [{7}, set(range(0, 90, 3))])
+def test_items_are_found_in_few_rows_and_in_many(spark, holders):
+    reworded = ITEM.replace("flows past", "runs by")
+    for copy in (ITEM, reworded):
+        texts = [copy if i in holders else f"Line {i} is about the weather in a town of the north." for i in range(90)]
+        assert leaks(spark, texts, [ITEM]) == {(i, 0) for i in holders}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001"])
 def test_stages_pass_on_their_columns(spark, data_dir, folder):
     source = f"{data_dir}/{folder}"
