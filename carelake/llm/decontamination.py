@@ -1,8 +1,9 @@
 """Finding benchmark passages in a corpus, reworded ones included, by latent semantic retrieval.
 
 Passages are weighted by how rare their words are and projected on the leading singular directions of the
-corpus and the benchmark together. Corpus passages that lie close to a benchmark item there are candidates.
-The longest common subsequence of words, and a check that the item's answer is there, decide.
+corpus and the benchmark together. Corpus passages that lie close to a benchmark item there, or to a passage
+of a long one, are candidates. The longest common subsequence of words, and a check that the item's answer is
+there, decide. Word-for-word copies are looked up by hash and need neither.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.repeats import RollingHash, mixed
 from carelake.llm.sums import summed
 
 _CHUNK = 16
+#: An item of which this share is there in order is a copy, with or without its answer.
+_COMPLETE = 0.9
 #: So few texts at a time that their passages' vectors stay in the processor's cache.
 _SLICE = 64
 _PLAIN = bytes.maketrans(
@@ -55,6 +59,7 @@ class Passages:
     """Words of many texts by number, in chunks that never cross texts; a passage is two chunks in a row."""
 
     words: list[list[bytes]]
+    number: np.ndarray  # of every word, -1 for unknown ones
     chunk: np.ndarray  # chunk of each known word
     known: np.ndarray  # its number
     text: np.ndarray  # text of each chunk
@@ -70,7 +75,7 @@ class Passages:
         at = np.flatnonzero(found >= 0)
         text = np.repeat(np.arange(len(words)), sizes)[at]
         chunk = first[text] + (at - (np.cumsum(sizes) - sizes)[text]) // _CHUNK
-        return cls(words, chunk, found[at], np.repeat(np.arange(len(words)), chunks), first)
+        return cls(words, found, chunk, found[at], np.repeat(np.arange(len(words)), chunks), first)
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """The sum of the known words' values in each passage."""
@@ -82,6 +87,36 @@ class Passages:
         return total[:-1] + total[1:] * following[:, None]
 
 
+class Copies:
+    """Finds items word for word: wherever an item's rarest word stands, the words around it are compared by hash."""
+
+    def __init__(self, items: list[np.ndarray], counts: np.ndarray):
+        self._before = np.array([np.argmin(counts[item]) for item in items])
+        self._size = np.array([len(item) for item in items])
+        self._hash = np.array([RollingHash(mixed(item.astype(np.uint64)))(slice(0, 1), slice(len(item), None))[0] for item in items])
+        rarest = np.array([item[at] for item, at in zip(items, self._before, strict=True)])
+        self._items = np.argsort(rarest, kind="stable")
+        self._many = np.bincount(rarest, minlength=len(counts) + 1)  # the last place is that of unknown words
+        self._first = np.cumsum(self._many) - self._many
+
+    def __call__(self, passages: Passages) -> set[tuple[int, int]]:
+        """Pairs of text and item."""
+        number = passages.number
+        at = np.flatnonzero(self._many[number])
+        many = self._many[number[at]]
+        nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+        at = np.repeat(at, many)
+        item = self._items[self._first[number[at]] + nth]
+        bounds = np.cumsum([0, *map(len, passages.words)])
+        text = np.searchsorted(bounds, at, side="right") - 1
+        start = at - self._before[item]
+        end = start + self._size[item]
+        inside = (start >= bounds[text]) & (end <= bounds[text + 1])
+        text, item, start, end = text[inside], item[inside], start[inside], end[inside]
+        same = RollingHash(mixed(number.astype(np.uint64)))(start, end) == self._hash[item]
+        return set(zip(text[same].tolist(), item[same].tolist(), strict=True))
+
+
 def _texts(batches: Iterator[pa.RecordBatch], rows: int = _SLICE) -> Iterator[list[str | None]]:
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
@@ -129,7 +164,12 @@ def _search_block(docs: DataFrame, items: list, rank: int, cosine: float, overla
     # Both sides weigh alike, so a large corpus can't push the benchmark's directions out.
     joint = corpus / max(np.linalg.norm(corpus), 1e-12) + own / max(np.linalg.norm(own), 1e-12)
     latent = weight[:, None] * np.linalg.svd(joint, full_matrices=False)[0][:, :rank]
-    vectors = np.array([latent[[numbers[w] for w in words]].sum(axis=0) for words in asked])
+    coded = [np.array([numbers[w] for w in words]) for words in asked]
+    copies = Copies(coded, counts[:-1])
+    # A passage holds little of a long item, so those are also searched by their own passages.
+    parts = [[item, *(item[i : i + 2 * _CHUNK] for i in range(0, len(item) - _CHUNK, _CHUNK) if len(item) > 2 * _CHUNK)] for item in coded]
+    first_part = np.cumsum([0, *map(len, parts[:-1])])
+    vectors = np.array([latent[part].sum(axis=0) for item in parts for part in item])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
     answers = []
     for item, words in zip(items, asked, strict=True):
@@ -138,11 +178,11 @@ def _search_block(docs: DataFrame, items: list, rank: int, cosine: float, overla
     ids = [item.item_id for item in items]
     distinct = [set(words) for words in asked]
 
-    def likely(item: int, held: set[bytes]) -> bool:
-        """Whether a stretch with these words can hold the item: one that fails needs no closer look."""
-        if len(answers[item] & held) < answer_share * len(answers[item]):
-            return False
-        return len(distinct[item] - held) <= (1 - overlap) * len(asked[item]) + 1e-9
+    def least(item: int, held: set[bytes]) -> float:
+        """The share of the item that must be there in order; infinite if a stretch with these words can't hold it."""
+        answered = len(answers[item] & held) >= answer_share * len(answers[item])
+        share = overlap if answered else max(overlap, _COMPLETE)
+        return share if len(distinct[item] - held) <= (1 - share) * len(asked[item]) + 1e-9 else np.inf
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,23 +191,28 @@ def _search_block(docs: DataFrame, items: list, rank: int, cosine: float, overla
                 passages = Passages.of(batch.column("text").slice(offset, _SLICE).to_pylist(), numbers)
                 place = passages.sums(latent)
                 place /= np.maximum(np.linalg.norm(place, axis=1, keepdims=True), 1e-12)
-                near = place @ vectors.T
+                near = np.maximum.reduceat(place @ vectors.T, first_part, axis=1)
+                exact = copies(passages)
+                found |= {(offset + text, item): (1.0, 1.0) for text, item in exact}
                 close = np.logical_or.reduceat(near >= cosine, passages.first, axis=0)
                 held: dict[int, set[bytes]] = {}
                 for text, item in np.argwhere(close).tolist():
+                    if (text, item) in exact:
+                        continue
                     words, wanted = passages.words[text], asked[item]
                     if text not in held:
                         held[text] = set(words)
-                    if not likely(item, held[text]):
+                    if least(item, held[text]) > 1:
                         continue
                     begin = int(passages.first[text])
                     size = max(1, -(-len(words) // _CHUNK))
                     for at in np.flatnonzero(near[begin : begin + size, item] >= cosine).tolist():
                         region = words[max(0, at * _CHUNK - len(wanted)) : (at + 2) * _CHUNK + len(wanted)]
-                        if not likely(item, set(region)):
+                        needed = least(item, set(region))
+                        if needed > 1:
                             continue
                         share = common_subsequence(wanted, region) / len(wanted)
-                        if share >= overlap:
+                        if share >= needed:
                             key = (offset + text, item)
                             found[key] = max(found.get(key, (0.0, 0.0)), (share, float(near[begin + at, item])))
             rows = pa.array([row for row, _ in found], pa.int64())
@@ -197,7 +242,8 @@ def find_leaks(
 
     An item is found where a passage has at least ``cosine`` with it in a latent space of ``rank`` directions,
     holds at least the share ``overlap`` of its words in order, and ``answer_share`` of its answer: the words of
-    ``benchmark.answer`` if there is such a column, else the rarer half of the item's words. Items of fewer than ``min_words``
+    ``benchmark.answer`` if there is such a column, else the rarer half of the item's words. A copy that is complete
+    or nearly so needs no answer; one that is so word for word has 1 as ``cosine`` and ``overlap``. Items of fewer than ``min_words``
     words (null and empty ones too) can't be told from chance and are left out; null texts hold nothing.
 
     The benchmark is the query set: its items go through the corpus in blocks of ``block``, so tasks and the

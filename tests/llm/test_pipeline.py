@@ -73,6 +73,15 @@ def test_items_are_found_in_few_rows_and_in_many(spark, holders):
         assert leaks(spark, texts, [ITEM]) == {(i, 0) for i in holders}
 
 
+def test_copies_of_long_items_and_questions_without_answers_are_found(spark):
+    rng = random.Random(6)
+    passage = ["".join(rng.choice("bcdfgaeiou") for _ in range(7)) for _ in range(900)]
+    nearly = [w for i, w in enumerate(passage) if i % 20]
+    other = "Nothing of all this is in here, only some plain words about the weather."
+    texts = [" ".join(passage), other + " " + " ".join(nearly), other, f"{other} {ITEM} {other}", other + ITEM.replace("flows ", "")]
+    assert leaks(spark, texts, [" ".join(passage), ITEM], ["harvest festival", "Silverbrook"]) == {(0, 0), (1, 0), (3, 1), (4, 1)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001"])
 def test_stages_pass_on_their_columns(spark, data_dir, folder):
     source = f"{data_dir}/{folder}"
