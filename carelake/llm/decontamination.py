@@ -8,6 +8,7 @@ there, decide. Word-for-word copies are looked up by hash and need neither.
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,11 +29,23 @@ _SLICE = 64
 _PLAIN = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(), (string.ascii_lowercase + " " * len(string.punctuation)).encode()
 )
+#: Scripts without spaces between words: Han and kana; Thai, Lao, Burmese and Khmer letters with their signs; East Asian punctuation.
+_UNSPACED = re.compile(
+    r"([\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+    r"|[\u0e40-\u0e44\u0ec0-\u0ec4]?[\u0e01-\u0e2e\u0e81-\u0eae\u1000-\u102a\u1780-\u17b3]"
+    r"[\u0e2f-\u0e3a\u0e45-\u0e4e\u0eaf-\u0ebd\u0ec8-\u0ece\u102b-\u103e\u17b4-\u17d3]*)"
+    r"|[\u3000-\u3004\u3008-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+)
 
 
 def plain_words(text: str | None) -> list[bytes]:
-    """Words in ASCII lower case without ASCII punctuation; null counts as empty."""
-    return (text or "").encode().translate(_PLAIN).split()
+    """Words in ASCII lower case without punctuation, letters in scripts without spaces; null counts as empty."""
+    text = text or ""
+    try:
+        text.encode("latin-1")  # much faster than the pattern, which has nothing to split here
+    except UnicodeEncodeError:
+        text = _UNSPACED.sub(r" \1 ", text)
+    return text.encode().translate(_PLAIN).split()
 
 
 def common_subsequence(a: list, b: list) -> int:
@@ -135,10 +148,14 @@ def _add_spread(total: np.ndarray, passages: Passages, weighted: np.ndarray) ->
         total[known[start]] += _run_sums(passages.sums(weighted)[passages.chunk[order]], start)
 
 
-def _search_block(docs: DataFrame, items: list, rank: int, cosine: float, overlap: float, answer_share: float) -> DataFrame:
+def _search_block(
+    docs: DataFrame, items: list, rank: int, cosine: float, overlap: float, answer_share: float, min_words: int
+) -> DataFrame:
     asked = [plain_words(item.text) for item in items]
     numbers = {word: i for i, word in enumerate(sorted({w for words in asked for w in words}))}
     size = len(numbers)
+    coded = [np.array([numbers[w] for w in words]) for words in asked]
+    searched = [i for i, words in enumerate(asked) if len(words) >= min_words]
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(size + 1)
@@ -150,6 +167,7 @@ def _search_block(docs: DataFrame, items: list, rank: int, cosine: float, overla
     counts = summed(docs.select("text"), count)
     # Frequent words say little about where a passage comes from, but an item may consist of nothing else.
     weight = np.log(1 + (counts[-1] + 1) / (counts[:-1] + 1))
+    weight[np.setdiff1d(np.arange(size), np.concatenate([coded[i] for i in searched] or [[]]))] = 0
     weighted = weight[:, None] * np.random.default_rng(0).normal(size=(size, min(size, rank + 16)))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -159,17 +177,20 @@ def _search_block(docs: DataFrame, items: list, rank: int, cosine: float, overla
         return total
 
     corpus, own = weight[:, None] * summed(docs.select("text"), spread), np.zeros_like(weighted)
-    _add_spread(own, Passages.of([item.text for item in items], numbers), weighted)
+    _add_spread(own, Passages.of([items[i].text for i in searched], numbers), weighted)
     own *= weight[:, None]
     # Both sides weigh alike, so a large corpus can't push the benchmark's directions out.
     joint = corpus / max(np.linalg.norm(corpus), 1e-12) + own / max(np.linalg.norm(own), 1e-12)
     latent = weight[:, None] * np.linalg.svd(joint, full_matrices=False)[0][:, :rank]
-    coded = [np.array([numbers[w] for w in words]) for words in asked]
     copies = Copies(coded, counts[:-1])
     # A passage holds little of a long item, so those are also searched by their own passages.
-    parts = [[item, *(item[i : i + 2 * _CHUNK] for i in range(0, len(item) - _CHUNK, _CHUNK) if len(item) > 2 * _CHUNK)] for item in coded]
-    first_part = np.cumsum([0, *map(len, parts[:-1])])
-    vectors = np.array([latent[part].sum(axis=0) for item in parts for part in item])
+    parts, first_part = [], []
+    for item in (coded[i] for i in searched):
+        first_part.append(len(parts))
+        parts.append(item)
+        if len(item) > 2 * _CHUNK:
+            parts += [item[i : i + 2 * _CHUNK] for i in range(0, len(item) - _CHUNK, _CHUNK)]
+    vectors = np.array([latent[part].sum(axis=0) for part in parts]).reshape(len(parts), latent.shape[1])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
     answers = []
     for item, words in zip(items, asked, strict=True):
@@ -191,12 +212,15 @@ def _search_block(docs: DataFrame, items: list, rank: int, cosine: float, overla
                 passages = Passages.of(batch.column("text").slice(offset, _SLICE).to_pylist(), numbers)
                 place = passages.sums(latent)
                 place /= np.maximum(np.linalg.norm(place, axis=1, keepdims=True), 1e-12)
-                near = np.maximum.reduceat(place @ vectors.T, first_part, axis=1)
                 exact = copies(passages)
                 found |= {(offset + text, item): (1.0, 1.0) for text, item in exact}
+                if not searched:
+                    continue
+                near = np.maximum.reduceat(place @ vectors.T, first_part, axis=1)
                 close = np.logical_or.reduceat(near >= cosine, passages.first, axis=0)
                 held: dict[int, set[bytes]] = {}
-                for text, item in np.argwhere(close).tolist():
+                for text, column in np.argwhere(close).tolist():
+                    item = searched[column]
                     if (text, item) in exact:
                         continue
                     words, wanted = passages.words[text], asked[item]
@@ -206,7 +230,7 @@ def _search_block(docs: DataFrame, items: list, rank: int, cosine: float, overla
                         continue
                     begin = int(passages.first[text])
                     size = max(1, -(-len(words) // _CHUNK))
-                    for at in np.flatnonzero(near[begin : begin + size, item] >= cosine).tolist():
+                    for at in np.flatnonzero(near[begin : begin + size, column] >= cosine).tolist():
                         region = words[max(0, at * _CHUNK - len(wanted)) : (at + 2) * _CHUNK + len(wanted)]
                         needed = least(item, set(region))
                         if needed > 1:
@@ -214,7 +238,7 @@ def _search_block(docs: DataFrame, items: list, rank: int, cosine: float, overla
                         share = common_subsequence(wanted, region) / len(wanted)
                         if share >= needed:
                             key = (offset + text, item)
-                            found[key] = max(found.get(key, (0.0, 0.0)), (share, float(near[begin + at, item])))
+                            found[key] = max(found.get(key, (0.0, 0.0)), (share, float(near[begin + at, column])))
             rows = pa.array([row for row, _ in found], pa.int64())
             columns = [
                 batch.column("doc_id").take(rows),
@@ -242,9 +266,10 @@ def find_leaks(
 
     An item is found where a passage has at least ``cosine`` with it in a latent space of ``rank`` directions,
     holds at least the share ``overlap`` of its words in order, and ``answer_share`` of its answer: the words of
-    ``benchmark.answer`` if there is such a column, else the rarer half of the item's words. A copy that is complete
-    or nearly so needs no answer; one that is so word for word has 1 as ``cosine`` and ``overlap``. Items of fewer than ``min_words``
-    words (null and empty ones too) can't be told from chance and are left out; null texts hold nothing.
+    ``benchmark.answer`` if there is such a column, else the rarer half of the item's words. Complete or nearly
+    complete copies need no answer. Word-for-word copies are always found and have 1 as ``cosine`` and ``overlap``.
+    Items of fewer than ``min_words`` words are found word for word only, as reworded ones can't be told from chance.
+    Null texts and those without a word hold nothing and are held nowhere.
 
     The benchmark is the query set: its items go through the corpus in blocks of ``block``, so tasks and the
     driver hold one block at a time.
@@ -255,7 +280,7 @@ def find_leaks(
     number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     result = docs.select("doc_id").where("false").selectExpr("doc_id", "0L item_id", "0D cosine", "0D overlap")
     for i in range(blocks):
-        asked = [row for row in items.where(number == i).orderBy("item_id", "text").collect() if len(plain_words(row.text)) >= min_words]
+        asked = [row for row in items.where(number == i).orderBy("item_id", "text").collect() if plain_words(row.text)]
         if asked:
-            result = result.unionByName(_search_block(docs, asked, rank, cosine, overlap, answer_share))
+            result = result.unionByName(_search_block(docs, asked, rank, cosine, overlap, answer_share, min_words))
     return result

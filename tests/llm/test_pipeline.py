@@ -43,6 +43,7 @@ def test_planted_passages_are_found_and_clean_documents_are_not(spark):
             text = text[:at] + leak + text[at:]
             expected.add((i, item))
         docs.append((i, " ".join(text).capitalize() + "."))
+    expected |= {(i, 72) for i, text in docs if " the of " in f" {text.lower().rstrip('.')} "}
     docs += [(900, None), (901, ""), (None, " ".join(items[3]))]
     table = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
     benchmark = [(i, " ".join(item)) for i, item in enumerate(items)] + [(70, None), (71, ""), (72, "the of")]
@@ -82,6 +83,15 @@ def test_copies_of_long_items_and_questions_without_answers_are_found(spark):
     assert leaks(spark, texts, [" ".join(passage), ITEM], ["harvest festival", "Silverbrook"]) == {(0, 0), (1, 0), (3, 1), (4, 1)}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["Who built the old mill?", "长江流经哪些城市，最后在哪里流入大海？", "谁建了桥？", "ใครเป็นผู้สร้างสะพานไม้เก่าแห่งนี้"]
+    texts = ["He asked: who built the old mill", f"今天天气很好。{items[1]}我们去公园散步。", "他问：谁建了桥", f"วันนี้อากาศดี{items[3]}เราไปเดินเล่นกัน"]
+    texts += ["Who built the new mill?", "今天天气很好，我们和朋友一起去公园散步，然后回家吃晚饭。", "วันนี้อากาศดีมากเราจึงไปเดินเล่นที่สวนสาธารณะกับเพื่อน", "", None]
+    texts.append(items[1].replace("最后", "最终"))
+    assert leaks(spark, texts, items) == {(0, 0), (1, 1), (2, 2), (3, 3), (9, 1)}
+    assert leaks(spark, texts, items[:1]) == {(0, 0)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001"])
 def test_stages_pass_on_their_columns(spark, data_dir, folder):
     source = f"{data_dir}/{folder}"
