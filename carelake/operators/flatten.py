@@ -11,9 +11,10 @@ def infer_payload_schema(spark: SparkSession, payloads: DataFrame, staging: str)
     """The JSON schema of all payloads, inferred in parallel by Spark's JSON reader.
 
     The payload texts are staged as text files first, so inference reads them on
-    the executors instead of passing rows through Python.
+    the executors instead of passing rows through Python. Each takes one line: line breaks
+    in JSON only ever stand between its parts, so spaces can replace them.
     """
-    payloads.select("raw_json").write.mode("overwrite").text(staging)
+    payloads.select(F.regexp_replace("raw_json", "[\\r\\n]", " ").alias("raw_json")).write.mode("overwrite").text(staging)
     return spark.read.option("mode", "DROPMALFORMED").json(staging).schema
 
 
