@@ -19,15 +19,14 @@ import functools
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.line_dedup import WHITE_SPACE
 from carelake.llm.storage import stored
+from carelake.llm.turns import ORDER, identified, said_in_pieces
 
 KEEP, REROLE, DELETE, INSERT, TRUNCATED = 0, 3, 4, 3, 3
-# Turn numbers that agree but for this many low bits share a piece.
-PIECE_BITS = 10
 
 _START, _SYSTEM, _USER, _ASSISTANT = range(4)
 # The state after the next user or assistant turn: a user turn comes next except after a user turn.
@@ -206,36 +205,31 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns two tables. The first has a row for each conversation: ``conv_id``, ``gaps`` in the turn numbers, the rows
     with each fault, ``illegal`` (neighbours whose roles can't follow each other), ``cost`` and ``audit`` (the initials of
-    all edits in order: Keep, Rerole, Delete, Insert). The second has the repaired turns: ``conv_id``, ``place``
-    (which sorts them), ``role`` and ``text``.
+    all edits in order: Keep, Rerole, Delete, Insert). The second has the repaired ``turns`` (role and text) of each
+    ``conv_id``: in one row for most, and in the order of ``part`` where there are several ``parts``.
     """
-    rows = turns.select(
-        F.struct("conv_id").alias("conv"),
-        F.col("turn").cast("long").alias("turn"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("version", F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit("turn"), "text").alias("b")))
+    rows = identified(turns)
     seen_text = F.btrim("text", F.lit(WHITE_SPACE))
     fault = F.when(seen_text == "", "b").when(F.right(seen_text, F.lit(1)).isin(".", "!", "?"), ".").otherwise("t")
     # Equal rows of one turn become one row with a count before anything is shuffled.
-    counted = rows.groupBy("conv", "turn", "role", "version", fault.alias("fault")).agg(F.count(F.lit(1)).alias("n"))
+    counted = rows.groupBy("conv", "piece", *ORDER, fault.alias("fault")).agg(F.count(F.lit(1)).alias("n"))
     first = counted.groupBy("conv", "role", "version").agg(F.min(F.struct("turn")).alias("first"))
     again = (F.col("fault") != "b") & (F.struct("turn") > F.col("first"))
     initial = F.substring("role", 1, 1)
     marked = counted.join(first, ["conv", "role", "version"]).select(
         "conv",
-        F.coalesce(F.shiftright("turn", PIECE_BITS), F.lit(-(2**63))).alias("piece"),
-        "turn",
-        "role",
-        "version",
-        F.concat(F.when(initial.isin("s", "u", "a"), initial).otherwise("x"), F.when(again, "d").otherwise(F.col("fault"))).alias("symbol"),
+        "piece",
+        *ORDER,
+        F.concat(
+            F.when(initial.isin("s", "u", "a"), initial).otherwise("x"), F.when(again, "d").otherwise(F.col("fault"))
+        ).alias("symbol"),
         "n",
     )
     own = F.substring("symbol", 2, 1)
     pieces = stored(
         marked.groupBy("conv", "piece")
         .agg(
-            F.sort_array(F.collect_list(F.struct("turn", "role", "version", "symbol", "n"))).alias("rows"),
+            F.sort_array(F.collect_list(F.struct(*ORDER, "symbol", "n"))).alias("rows"),
             F.sum(F.when(own == "b", F.col("n")).otherwise(0)).alias("blank"),
             F.sum(F.when(own == "b", 0).when(own == "d", F.col("n")).otherwise(F.col("n") - 1)).alias("duplicate"),
             F.count_if(own == "t").alias("truncated"),
@@ -267,19 +261,20 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("chosen", choose("chain"))
         .drop("chain")
     )
-    report = solved.select(
-        "conv.conv_id", F.coalesce("gaps", F.lit(0)).alias("gaps"), "blank", "duplicate", "truncated", "chosen.illegal", "chosen.cost", "chosen.audit"
-    )
+    gaps = F.coalesce("gaps", F.lit(0)).alias("gaps")
+    report = solved.select("conv.conv_id", gaps, "blank", "duplicate", "truncated", "chosen.illegal", "chosen.cost", "chosen.audit")
+
+
+    def turn_left(t: Column) -> Column:
+        said = F.get("said", t["row"])
+        return F.struct(F.coalesce(t["role"], said["role"]).alias("role"), F.coalesce(said["text"], F.lit("")).alias("text"))
 
-    said = F.get("rows", F.col("turn.row"))
     repaired = (
-        solved.select("conv", F.inline("chosen.entries"))
-        .join(pieces.select("conv", "piece", "rows", "shape"), ["conv", "piece"])
-        .select("conv", "piece", "rows", F.posexplode(left("shape", "audit", "entry")).alias("at", "turn"))
-        .select("conv", F.struct("piece", "at").alias("place"), F.col("turn.role").alias("new_role"), said["role"].alias("role"), said["version"].alias("version"))
-    )
-    texts = rows.groupBy("conv", "role", "version").agg(F.any_value("text").alias("text"))
-    repaired = repaired.join(texts, ["conv", "role", "version"], "left").select(
-        "conv.conv_id", "place", F.coalesce("new_role", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text")
+        solved.select("conv", F.size("chosen.entries").alias("parts"), F.posexplode("chosen.entries").alias("part", "entry"))
+        .withColumn("piece", F.col("entry.piece"))
+        .join(pieces.select("conv", "piece", "shape"), ["conv", "piece"])
+        .withColumn("left", left("shape", "entry.audit", "entry.entry"))
+        .join(said_in_pieces(rows, distinct=True), ["conv", "piece"])
+        .select("conv.conv_id", "part", "parts", F.transform("left", turn_left).alias("turns"))
     )
     return report, repaired

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carelake.llm.automaton import encode_and_decode
 from carelake.llm.decontamination import find_leaks
 from carelake.llm.embedding_dedup import near_duplicate_vectors
+from carelake.llm.fill_in_middle import fill_in_middle, restored_text
 from carelake.llm.line_dedup import drop_shared_lines
 from carelake.llm.quality import quality_score, train_quality
 from carelake.llm.simhash import near_duplicate_groups
@@ -103,3 +104,18 @@ def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items, word for word or reworded."""
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document laid out for fill-in-the-middle training, with digests of the output and of the text rebuilt from it."""
+    made = fill_in_middle(read_table(spark, folder, "documents"))
+    restored = restored_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from carelake.llm import conversation_repair
+from carelake.llm import turns as turns_module
 from carelake.llm.conversation_repair import repair_conversations
 
 SCHEMA = "conv_id long, turn long, role string, text string, cost int, piece string"
@@ -77,17 +77,17 @@ def conversations():
     return made
 
 
-@pytest.mark.parametrize("piece_bits", [10, 1])
+@pytest.mark.parametrize("piece_bits", [8, 1])
 def test_repairs_equal_a_search_over_all_edits(spark, monkeypatch, piece_bits):
-    monkeypatch.setattr(conversation_repair, "PIECE_BITS", piece_bits)
+    monkeypatch.setattr(turns_module, "PIECE_BITS", piece_bits)
     made = conversations()
     rows = [(conv, *row, 1, "x") for conv, turns in made.items() for row in turns]
     random.Random(1).shuffle(rows)
     report, repaired = repair_conversations(spark.createDataFrame(rows, SCHEMA).repartition(4))
     got = {r.conv_id: tuple(r)[1:] for r in report.collect()}
     left = defaultdict(list)
-    for row in sorted(repaired.collect(), key=lambda r: r.place):
-        left[row.conv_id].append((row.role, row.text))
+    for row in repaired.orderBy("part").collect():
+        left[row.conv_id] += map(tuple, row.turns)
     assert got.keys() == made.keys()
     for conv, turns in made.items():
         assert (got[conv], left[conv]) == expected(turns), turns
