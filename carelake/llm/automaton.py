@@ -104,7 +104,7 @@ class MergeAutomaton:
                 path.pop()
                 j, i = i - 1, starts.pop()
                 here = path[-1] if path else _START
-        if len(arcs) > 1_000_000:
+        if len(arcs) > 200_000:
             arcs.clear()
         return path
 
@@ -118,20 +118,17 @@ class Coder:
             raise ValueError("the vocabulary must mark word ends and have no decoder of its own")
         automaton = MergeAutomaton(self._vocabulary)
         self._labels = {i: label for label, i in (self._vocabulary.ids | self._vocabulary.special).items()}
-        self._by_word = Memo(lambda words: map(self._emit, map(automaton.encode, words)))
-        self._by_piece = Memo(self._pieces, limit=800_000)
+        self._by_word = Memo(lambda words: [self._packed(automaton.encode(word)) for word in words])
+        self._by_piece = Memo(self._pieces)
 
-    def _emit(self, path: list[int]) -> tuple[bytes, str]:
-        return np.array(path, dtype=np.int32).tobytes(), " ".join(map(self._labels.__getitem__, path))
+    @staticmethod
+    def _packed(path: list[int]) -> bytes:
+        return np.array(path, dtype=np.int32).tobytes()
 
-    def _pieces(self, pieces: list[str]) -> list[tuple[bytes, str]]:
+    def _pieces(self, pieces: list[str]) -> Iterator[bytes]:
         split = [self._vocabulary.words(piece) for piece in pieces]
         coded = self._by_word.learn(split)
-        found = [[coded[word] for word in words] for words in split]
-        return [
-            parts[0] if len(parts) == 1 else (b"".join([i for i, _ in parts]), " ".join([s for _, s in parts]))
-            for parts in found
-        ]
+        return (b"".join(map(coded.__getitem__, words)) for words in split)
 
     def __call__(self, texts: list[str]) -> Iterator[tuple[np.ndarray, str]]:
         # Words never hold white space; cutting at spaces and line ends leaves the rest to the splitter.
@@ -143,9 +140,9 @@ class Coder:
         for parts in cut:
             coded = []
             for i, pieces in enumerate(parts):
-                coded += [self._emit([self._vocabulary.special[pieces]])] if i % 2 else map(known.__getitem__, pieces)
-            ids = np.frombuffer(b"".join([ids for ids, _ in coded]), dtype=np.int32)
-            yield ids, " ".join([label for _, label in coded if label])
+                coded += [self._packed([self._vocabulary.special[pieces]])] if i % 2 else map(known.__getitem__, pieces)
+            ids = np.frombuffer(b"".join(coded), dtype=np.int32)
+            yield ids, " ".join(map(self._labels.__getitem__, ids.tolist()))
 
 
 @functools.lru_cache(maxsize=1)
@@ -165,7 +162,8 @@ def encode_and_decode(text: Column, vocabulary: str) -> Column:
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = _coder(vocabulary)
         for batch in batches:
-            rows = [row for texts in slices(batch) for row in coder(texts)]
-            yield pd.DataFrame({"ids": [ids for ids, _ in rows], "decoded": [decoded for _, decoded in rows]})
+            for texts in slices(batch):  # results leave in small batches, which bounds the memory for long texts
+                ids, decoded = zip(*coder(texts), strict=True)
+                yield pd.DataFrame({"ids": ids, "decoded": decoded})
 
     return code(text)

@@ -99,7 +99,7 @@ class TokenCounter:
         self._vocabulary = Vocabulary(text)
         merger = RaggedMerger(self._vocabulary)
         self._by_word = Memo(lambda words: merger.count(words).tolist())
-        self._by_piece = Memo(lambda pieces: self._count([" " + piece for piece in pieces]), limit=1_000_000)
+        self._by_piece = Memo(lambda pieces: self._count([" " + piece for piece in pieces]), limit=100_000_000)
 
     def _count(self, pieces: list[str]) -> list[int]:
         split = [self._vocabulary.words(piece) for piece in pieces]

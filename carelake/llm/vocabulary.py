@@ -91,22 +91,26 @@ def spaced_pieces(segment: str) -> tuple[str, list[str]]:
 class Memo:
     """Results by key, worked out for many new keys at once.
 
-    When it would outgrow ``limit`` entries it starts again, which bounds a task's memory.
+    A result is taken to need some 150 bytes and a few more for each character of its key. When the results
+    hold ``limit`` bytes they become the older half: those asked for again move on, and the rest goes the next time.
     """
 
-    def __init__(self, solve: Callable[[list], Iterable], limit: int = 300_000):
+    def __init__(self, solve: Callable[[list], Iterable], limit: int = 48_000_000):
         self._solve, self._limit = solve, limit
         self._known: dict = {}
+        self._older: dict = {}
+        self._held = 0
 
     def learn(self, lists: Iterable[list]) -> dict:
         """A dictionary with the results of at least all keys in the lists."""
         wanted = set().union(*lists)
-        new = list(wanted.difference(self._known))
-        if len(self._known) + len(new) > self._limit:
-            self._known.clear()
-            new = list(wanted)
-        if new:
-            self._known.update(zip(new, self._solve(new), strict=True))
+        if self._held > self._limit:
+            self._older, self._known, self._held = self._known, {}, 0
+        missing = wanted.difference(self._known)
+        new = list(missing.difference(self._older))
+        self._known.update((key, self._older[key]) for key in missing.intersection(self._older))
+        self._known.update(zip(new, self._solve(new), strict=True))
+        self._held += 150 * len(missing) + 3 * sum(map(len, missing))
         return self._known
 
 
