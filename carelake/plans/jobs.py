@@ -22,7 +22,7 @@ from carelake.operators import quality as Q
 from carelake.operators import versions as V
 from carelake.operators.history import latest_per_key
 from carelake.operators.resources import RESOURCE_TYPES, cleanse, parse_resources, spec_for
-from carelake.plans.pipeline import Pipeline, bronze_rows, replay, silver_needed
+from carelake.plans.pipeline import LAYER_PARTITIONS, Pipeline, bronze_rows, replay, silver_needed
 from carelake.sources.tables import RAW_TABLES, ensure_utc, fresh_location, read_all_raw, read_raw, read_table
 
 # Parameters of the standard runs.
@@ -154,7 +154,7 @@ def history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
                 "scd_version": F.lit(1),
             }
         ).select(*spec.silver_columns)
-        p.wh.overwrite(history, "silver", spec.key)
+        p.wh.overwrite(history, "silver", spec.key, by=LAYER_PARTITIONS["silver"])
         out.append(p.silver(r).select(*spec_cols))
     return Q.union_all(out)
 
@@ -394,7 +394,7 @@ def member_census(spark: SparkSession, source_dir: str) -> DataFrame:
 def malformed_resources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantines the raw rows parsing drops into their own table and returns it."""
     p = _pipeline(spark, source_dir, "quarantine")
-    p.wh.overwrite(D.malformed_resources(_all_raw(spark, source_dir)), "quarantine", "malformed_resources", partition_by=None)
+    p.wh.overwrite(D.malformed_resources(_all_raw(spark, source_dir)), "quarantine", "malformed_resources", by=())
     return p.wh.read("quarantine", "malformed_resources")
 
 

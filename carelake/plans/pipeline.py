@@ -1,20 +1,21 @@
 """The daily pipeline: raw -> bronze -> silver -> gold, with an audit log and progress record.
 
 ``advance`` brings the bronze and silver tables of one resource type up to a
-load day. It reads the stored state, finds the load days each layer has not
-finished, and applies all of them at once with the closed form of the daily
-rules (see `carelake.operators.history`): the result equals running the days
-one by one at ``d 06:00 UTC`` each. A first run writes whole tables; later runs
-replace only the ``load_date`` partitions they change. Finished days are
-recorded per layer and type only after their table is stored, so a stopped run
-resumes from the stored state and repeats at most the unfinished days, which
-the operators make idempotent.
+load day. It compares the landed rows of each day with those it took before, and applies
+all new days at once with the closed form of the daily rules (see `carelake.operators.history`):
+the result equals running the days one by one at ``d 06:00 UTC`` each. Rows that arrived after their day
+was finished are found the same way, and the histories of their ids are built anew.
+
+Closed versions and current ones lie in different partitions of a silver table. A daily load adds closed
+versions in new files and rewrites only days of current rows that it changes. Finished days are
+recorded per layer and type only after their table is stored, so a stopped run resumes
+from the stored state and repeats at most the unfinished days, which the operators make idempotent.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,13 +48,19 @@ def replay(rows: DataFrame, resource: str, run_hour: int = RUN_HOUR) -> tuple[Da
     return bronze, history_from_openings(openings, resource)
 
 
+# Partition columns of the layer tables.
+LAYER_PARTITIONS = {"bronze": ("load_date",), "silver": ("scd_is_current", "load_date")}
+
+
 @dataclass
 class AdvanceResult:
+    """What a run did: landed rows it took (repeats and broken ones included), late ones among them, and changes."""
+
     resource: str
-    bronze_written: int = 0
+    arrived: int = 0
+    late: int = 0
     inserted: int = 0
     changed: int = 0
-    days: list[dt.date] = field(default_factory=list)
 
 
 class Pipeline:
@@ -69,64 +76,104 @@ class Pipeline:
 
     # --- bronze and silver ----------------------------------------------------------------
 
-    def _pending(self, rows: DataFrame, after: dt.date | None, until: dt.date | None) -> DataFrame:
-        if after is not None:
-            rows = rows.where(F.col("load_date") > F.lit(after))
-        if until is not None:
-            rows = rows.where(F.col("load_date") <= F.lit(until))
-        return rows
-
     def advance(self, resource: str, until: dt.date | None = None, layers=("bronze", "silver"), rows: DataFrame | None = None) -> AdvanceResult:
-        """Brings bronze and silver of one type up to ``until`` (all landed days when None)."""
+        """Brings bronze and silver of one type up to ``until`` (all landed days when None).
+
+        ``rows`` are parsed rows to take instead of the landed ones; those of finished days are left to ``merge_late``.
+        """
         spec = spec_for(resource)
-        name = spec.key
+        done = {layer: self.wh.finished(layer, spec.name) for layer in layers}
+        together = len({tuple(sorted(days.items())) for days in done.values()}) == 1
         result = AdvanceResult(spec.name)
-        rows = rows if rows is not None else bronze_rows(self.spark, self.source_dir, spec.name)
-        if set(layers) == {"bronze", "silver"} and self.wh.try_read("bronze", name) is None and self.wh.try_read("silver", name) is None:
-            return self._first_load(spec, rows, until, result)
-        if "bronze" in layers:
-            result.bronze_written, days = self._advance_bronze(spec, rows, until)
-            result.days = days
-            self.wh.log([(spec.name, "bronze", result.bronze_written, "SUCCESS", f"days={len(days)}")])
+        for group in [tuple(layers)] if together else [(layer,) for layer in layers]:
+            try:
+                result = self._load(spec, group, done[group[0]], until, rows)
+            except Exception as exc:
+                self.wh.log([(spec.name, layer, None, "ERROR", f"{type(exc).__name__}: {exc}") for layer in group])
+                raise
+        return result
+
+    def _landed_per_day(self, spec, until: dt.date | None, rows: DataFrame | None) -> dict[dt.date, int]:
+        if rows is None:
+            rows = read_raw(self.spark, self.source_dir, spec.name).select(F.col("load_date").try_cast("date").alias("load_date"))
+        counted = rows.where("load_date is not null").groupBy("load_date").count().collect()
+        return {day: n for day, n in counted if until is None or day <= until}
+
+    def _load(self, spec, layers: tuple[str, ...], done: dict[dt.date, int], until, rows: DataFrame | None) -> AdvanceResult:
+        """One run for layers that finished the same days."""
+        last = max(done, default=None)
+        landed = self._landed_per_day(spec, until, rows)
+        if rows is None:
+            taken = {day: n - done.get(day, 0) for day, n in landed.items() if n > done.get(day, 0)}
+            rows = bronze_rows(self.spark, self.source_dir, spec.name)
+        else:
+            taken = {day: n for day, n in landed.items() if last is None or day > last}
+        overdue = [day for day in taken if last is not None and day <= last]
+        result = AdvanceResult(spec.name, sum(taken.values()), sum(taken[day] for day in overdue))
+        if overdue:
+            self.merge_late(spec.name, rows.where(F.col("load_date").isin(overdue)), layers)
+        fresh = [day for day in taken if day not in overdue]
+        if fresh or any(self.wh.try_read(layer, spec.key) is None for layer in layers):
+            pending = rows.where(F.col("load_date").between(min(fresh), max(fresh))) if fresh else rows.where("false")
+            self._apply(spec, layers, pending, result)
+        for layer in layers:
+            self.wh.mark_finished(layer, spec.name, taken)
+        changes = f"inserted={result.inserted} changed={result.changed}"
         if "silver" in layers:
-            result.inserted, result.changed, days = self._advance_silver(spec, rows, until)
-            total = self.wh.count("silver", name) or 0
-            self.wh.log(
-                [(spec.name, "silver", result.inserted + result.changed, "SUCCESS",
-                  f"inserted={result.inserted} changed={result.changed} total={total}")]
-            )
+            changes += f" total={self.wh.count('silver', spec.key)}"
+        message = f"days={len(fresh)} rows={result.arrived} late={result.late} {changes}"
+        self.wh.log([(spec.name, layer, result.inserted + result.changed, "SUCCESS", message) for layer in layers])
         return result
 
-    def _first_load(self, spec, rows: DataFrame, until, result: AdvanceResult) -> AdvanceResult:
-        """Bronze and silver of a type with no stored state, from one pass over the pending days.
+    def _apply(self, spec, layers: tuple[str, ...], pending: DataFrame, result: AdvanceResult) -> None:
+        """Applies unfinished days to the stored tables, from one pass over their rows."""
+        source = "silver" if "silver" in layers else "bronze"
+        stored = self.wh.try_read(source, spec.key)
+        prior = None
+        if stored is not None:
+            prior = H.prior_state(stored.where("scd_is_current") if source == "silver" else stored.withColumn("scd_version", F.lit(0)))
+        openings = H.version_openings(H.day_picks(pending), prior, run_hour=self.run_hour).checkpoint(eager=True)
+        is_new = F.col("_prior_hash").isNull() & (F.col("scd_version") == 1)
+        counts = openings.agg(F.count_if(is_new), F.count(F.lit(1))).first()
+        result.inserted, result.changed = counts[0], counts[1] - counts[0]
+        tables = self._tables(spec, openings)
+        for layer in layers:
+            if self.wh.try_read(layer, spec.key) is None:
+                self.wh.overwrite(tables[layer], layer, spec.key, by=LAYER_PARTITIONS[layer])
+                continue
+            before, added = self._stored(layer, spec), tables[layer]
+            if layer == "silver":
+                before = before.where("scd_is_current")
+                added = added.unionByName(H.closed_priors(before, added).select(*spec.silver_columns))
+            self._replace(layer, spec, before, tables["bronze"].select("fhir_id"), added)
+
+    def _tables(self, spec, openings: DataFrame) -> dict[str, DataFrame]:
+        return {
+            "bronze": H.replay_bronze(None, openings).select(*spec.bronze_columns),
+            "silver": history_from_openings(openings, spec.name),
+        }
+
+    def _stored(self, layer: str, spec) -> DataFrame:
+        return self.wh.read(layer, spec.key, spec.bronze_columns if layer == "bronze" else spec.silver_columns)
 
-        The version openings are computed once and checkpointed; both tables and all
-        reported counts derive from that checkpoint.
+    def _replace(self, layer: str, spec, before: DataFrame, ids: DataFrame, added: DataFrame) -> None:
+        """Puts ``added`` in place of the rows of some ids among the stored rows ``before``, in one step.
+
+        Only the partitions that hold such rows are written again.
         """
-        pending = self._pending(rows, None, until)
-        openings = H.version_openings(H.day_picks(pending), run_hour=self.run_hour).checkpoint(eager=True)
-        days = self._days(pending)
-        if not days:
-            return result
-        self.wh.overwrite(H.replay_bronze(None, openings).select(*spec.bronze_columns), "bronze", spec.key)
-        self.wh.mark_finished("bronze", spec.name, days)
-        self.wh.overwrite(history_from_openings(openings, spec.name), "silver", spec.key)
-        self.wh.mark_finished("silver", spec.name, days)
-        counts = openings.agg(
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(F.col("scd_version") == 1).alias("inserted"),
-            F.count_if(F.col("scd_version") > 1).alias("changed"),
-        ).first()
-        result.days, result.inserted, result.changed = days, int(counts["inserted"]), int(counts["changed"])
-        result.bronze_written = result.inserted
-        self.wh.log(
-            [
-                (spec.name, "bronze", result.bronze_written, "SUCCESS", f"days={len(days)}"),
-                (spec.name, "silver", result.inserted + result.changed, "SUCCESS",
-                 f"inserted={result.inserted} changed={result.changed} total={counts['total']}"),
-            ]
-        )
-        return result
+        by = list(LAYER_PARTITIONS[layer])
+        touched = before.join(ids, "fhir_id", "left_semi").select(*by).distinct().checkpoint(eager=True)
+        others = before.join(touched, by, "left_semi").join(ids, "fhir_id", "left_anti")
+        self.wh.update(others.unionByName(added), layer, spec.key, replaced=touched)
+
+    def rebuild(self, resource: str, ids: DataFrame, rows: DataFrame, layers=("bronze", "silver")) -> None:
+        """Replays the whole history of some ids from parsed ``rows``. All other ids keep their rows."""
+        spec = spec_for(resource)
+        own = rows.join(ids, "fhir_id", "left_semi")
+        openings = H.version_openings(H.day_picks(own), run_hour=self.run_hour).checkpoint(eager=True)
+        tables = self._tables(spec, openings)
+        for layer in layers:
+            self._replace(layer, spec, self._stored(layer, spec), ids, tables[layer])
 
     def merge_late(self, resource: str, late: DataFrame, layers=("bronze", "silver")) -> int:
         """Merge parsed rows whose load day was finished before they arrived; returns how many ids they belong to.
@@ -136,109 +183,27 @@ class Pipeline:
         """
         spec, redone = spec_for(resource), 0
         for layer in layers:
-            last = self.wh.last_finished(layer, spec.name)
+            last = max(self.wh.finished(layer, spec.name), default=None)
             if last is None:
                 continue
             overdue = late.where(F.col("load_date") <= F.lit(last))
             ids = overdue.select("fhir_id").distinct().checkpoint(eager=True)
             redone = ids.count()
-            if not redone:
-                continue
-            landed = self._pending(bronze_rows(self.spark, self.source_dir, spec.name), None, last)
-            tables = dict(zip(("bronze", "silver"), replay(landed.unionByName(overdue).join(ids, "fhir_id", "left_semi"), spec.name, self.run_hour)))
-            columns = spec.bronze_columns if layer == "bronze" else spec.silver_columns
-            stored = self.wh.read(layer, spec.key, columns)
-            fresh = tables[layer].select(*columns).checkpoint(eager=True)
-            old_days = stored.join(ids, "fhir_id", "left_semi").select("load_date")
-            touched = old_days.union(fresh.select("load_date")).distinct().checkpoint(eager=True)
-            kept = stored.join(touched, "load_date", "left_semi").join(ids, "fhir_id", "left_anti").select(*columns)
-            update = kept.unionByName(fresh).checkpoint(eager=True)
-            emptied = touched.join(update.select("load_date").distinct(), "load_date", "left_anti")
-            self.wh.replace_partitions(update, layer, spec.key, staged=True)
-            if days := self._days(emptied):
-                self.wh.empty_partitions(layer, spec.key, days)
-            self.wh.log([(spec.name, layer, fresh.count(), "SUCCESS", f"late rows of {redone} resources merged")])
+            if redone:
+                landed = bronze_rows(self.spark, self.source_dir, spec.name).where(F.col("load_date") <= F.lit(last))
+                self.rebuild(spec.name, ids, landed.unionByName(overdue), (layer,))
+                self.wh.log([(spec.name, layer, redone, "SUCCESS", f"late rows of {redone} resources merged")])
         return redone
 
-    def _days(self, picks: DataFrame) -> list[dt.date]:
-        return sorted(r[0] for r in picks.select("load_date").distinct().collect())
-
-    def _advance_bronze(self, spec, rows: DataFrame, until) -> tuple[int, list[dt.date]]:
-        name = spec.key
-        last = self.wh.last_finished("bronze", spec.name)
-        stored = self.wh.try_read("bronze", name, spec.bronze_columns)
-        picks = H.day_picks(self._pending(rows, last if stored is not None else None, until)).checkpoint(eager=True)
-        days = self._days(picks)
-        if not days:
-            return 0, []
-        if stored is None:
-            bronze, _ = self._replay_picks(spec, picks)
-            self.wh.overwrite(bronze, "bronze", name)
-            written = self.wh.count("bronze", name) or 0
-        else:
-            prior = stored.select("fhir_id", F.col("row_hash").alias("_prior_hash"),
-                                  F.lit(0).alias("_prior_version"), F.col("load_date").alias("_prior_day"))
-            openings = H.version_openings(picks, prior, run_hour=self.run_hour)
-            incoming = H.replay_bronze(None, openings).select(*spec.bronze_columns)
-            replaced = stored.join(incoming.select("fhir_id"), "fhir_id", "left_semi")
-            touched = incoming.select("load_date").union(replaced.select("load_date")).distinct()
-            kept = stored.join(touched, "load_date", "left_semi").join(incoming.select("fhir_id"), "fhir_id", "left_anti")
-            update = kept.select(*spec.bronze_columns).unionByName(incoming).checkpoint(eager=True)
-            touched_days = {r[0] for r in touched.collect()}
-            emptied = sorted(touched_days - {r[0] for r in update.select("load_date").distinct().collect()})
-            written = incoming.count()
-            self.wh.replace_partitions(update, "bronze", name, staged=True)
-            if emptied:
-                self.wh.empty_partitions("bronze", name, emptied)
-        self.wh.mark_finished("bronze", spec.name, days)
-        return written, days
-
-    def _replay_picks(self, spec, picks: DataFrame):
-        openings = H.version_openings(picks, run_hour=self.run_hour)
-        bronze = H.replay_bronze(None, openings).select(*spec.bronze_columns)
-        return bronze, history_from_openings(openings, spec.name)
-
-    def _advance_silver(self, spec, rows: DataFrame, until) -> tuple[int, int, list[dt.date]]:
-        name = spec.key
-        last = self.wh.last_finished("silver", spec.name)
-        stored = self.wh.try_read("silver", name, spec.silver_columns)
-        picks = H.day_picks(self._pending(rows, last if stored is not None else None, until)).checkpoint(eager=True)
-        days = self._days(picks)
-        if not days:
-            return 0, 0, []
-        if stored is None:
-            history = history_from_openings(H.version_openings(picks, run_hour=self.run_hour), spec.name)
-            self.wh.overwrite(history, "silver", name)
-            counts = history.agg(F.count_if(F.col("scd_version") == 1), F.count_if(F.col("scd_version") > 1)).first()
-        else:
-            current = stored.where("scd_is_current")
-            openings = H.version_openings(picks, H.prior_state(current), run_hour=self.run_hour)
-            new_versions = history_from_openings(openings, spec.name).checkpoint(eager=True)
-            closed = H.closed_priors(current, new_versions).select(*spec.silver_columns)
-            touched = new_versions.select("load_date").union(closed.select("load_date")).distinct()
-            closed_keys = closed.select("fhir_id", "scd_version")
-            kept = stored.join(touched, "load_date", "left_semi").join(closed_keys, ["fhir_id", "scd_version"], "left_anti")
-            update = kept.unionByName(closed).unionByName(new_versions)
-            self.wh.replace_partitions(update, "silver", name)
-            counts = new_versions.agg(F.count_if(F.col("scd_version") == 1), F.count_if(F.col("scd_version") > 1)).first()
-        self.wh.mark_finished("silver", spec.name, days)
-        return int(counts[0] or 0), int(counts[1] or 0), days
-
     # --- gold -----------------------------------------------------------------------------
 
     def silver(self, resource: str) -> DataFrame:
         spec = spec_for(resource)
-        df = self.wh.try_read("silver", spec.key, spec.silver_columns)
-        if df is None:
-            raise FileNotFoundError(f"silver table of {spec.name} is missing; run the silver load first")
-        return df
+        return self.wh.read("silver", spec.key, spec.silver_columns)
 
     def bronze(self, resource: str) -> DataFrame:
         spec = spec_for(resource)
-        df = self.wh.try_read("bronze", spec.key, spec.bronze_columns)
-        if df is None:
-            raise FileNotFoundError(f"bronze table of {spec.name} is missing; run the bronze load first")
-        return df
+        return self.wh.read("bronze", spec.key, spec.bronze_columns)
 
     def publish_gold(self, tables: list[str] | None = None) -> DataFrame:
         """Rebuilds gold tables from current silver, registers them for SQL, returns their row counts.
@@ -265,7 +230,7 @@ class Pipeline:
         counts, failed = [], {}
         for table_name in order:
             try:
-                self.wh.overwrite(builders[table_name](), "gold", table_name, partition_by=None)
+                self.wh.overwrite(builders[table_name](), "gold", table_name, by=())
                 stored = self.gold(table_name)
                 stored.createOrReplaceTempView(table_name)
                 n = stored.count()
@@ -295,7 +260,6 @@ class Pipeline:
                 self.advance(r, until)
             except Exception as exc:
                 failures.append((r, exc))
-                self.wh.log([(r, "silver", None, "ERROR", f"{type(exc).__name__}: {exc}")])
         try:
             self.publish_gold()
         except Exception as exc:

@@ -1,17 +1,18 @@
 """Stored layers: bronze, silver and gold tables, the audit log and the progress record.
 
-A table is a folder of versions, each a Parquet folder; readers take the newest complete
-one, so a stop while a table is written leaves the one before it in place. Layer tables are partitioned by
-``load_date``; an update replaces only the partitions it touches (dynamic partition overwrite),
-after cutting the lineage with a reliable checkpoint so the plan never reads the
-files it overwrites. Audit events and finished load days are appended.
+A table is a folder of Parquet runs and a folder of states. A run holds the rows of one write, in partition folders
+such as ``load_date=2026-06-01``; a state is a small file that lists the partition folders that make up the table, with its schema.
+A write stores its run first and then its state, so it takes effect in one step however many days it
+touches, and a stop at any point leaves the state before. Files that a write doesn't replace stay as they are.
+Audit events and finished load days are appended.
 
-A version goes when the run that wrote it has written the next one. Versions of earlier runs stay until they are removed by hand.
+What a write replaced is removed if this object wrote it; runs of earlier sessions stay until they are removed by hand.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 
 from pyspark.errors import AnalysisException
@@ -26,6 +27,7 @@ PROGRESS_SCHEMA = T.StructType(
         T.StructField("layer", T.StringType()),
         T.StructField("resource_type", T.StringType()),
         T.StructField("load_date", T.DateType()),
+        T.StructField("landed_rows", T.LongType()),
         T.StructField("finished_at", T.TimestampType()),
     ]
 )
@@ -41,30 +43,61 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: dict[tuple[str, str], str] = {}
+        self._written: set[str] = set()
 
-    # --- paths and reads ------------------------------------------------------------------
+    # --- states ---------------------------------------------------------------------------
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def location(self, layer: str, name: str) -> str:
-        """The folder with a table's files: its newest complete version, or the appended log itself."""
-        base = self.path(layer, name)
-        if layer == "log":
-            return base
-        fs, pattern = self._file_system(f"{base}/v-*/_SUCCESS")
-        complete = sorted(status.getPath().getParent().getName() for status in fs.globStatus(pattern) or [])
-        return f"{base}/{complete[-1] if complete else 'no-version'}"
-
     def _file_system(self, path: str):
         found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return found.getFileSystem(self.spark._jsc.hadoopConfiguration()), found
 
+    def _matching(self, pattern: str) -> list[str]:
+        fs, found = self._file_system(pattern)
+        return sorted(status.getPath().toString() for status in fs.globStatus(found) or [])
+
+    def _state(self, layer: str, name: str) -> dict | None:
+        """The newest state: ``schema``, the partition columns ``by``, and the ``parts`` relative to the table's folder."""
+        states = self._matching(f"{self.path(layer, name)}/states/*.json")
+        if not states:
+            return None
+        fs, file = self._file_system(states[-1])
+        stream = fs.open(file)
+        text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return json.loads(text)
+
+    def _switch(self, layer: str, name: str, state: dict) -> None:
+        """Makes a state the newest one. Its file appears whole, under its name, or not at all."""
+        base, before = self.path(layer, name), self._state(layer, name)
+        file = f"{base}/states/{time.time_ns():020d}.json"
+        fs, unfinished = self._file_system(f"{file}.unfinished")
+        stream = fs.create(unfinished)
+        stream.write(bytearray(json.dumps(state), "utf-8"))
+        stream.close()
+        fs.rename(unfinished, self._file_system(file)[1])
+        for part in set(before["parts"] if before else []).difference(state["parts"]):
+            if f"{base}/{part.split('/')[0]}" in self._written:
+                fs.delete(self._file_system(f"{base}/{part}")[1], True)
+
+    # --- reads ----------------------------------------------------------------------------
+
     def read(self, layer: str, name: str, columns: list[str] | None = None) -> DataFrame:
-        """A stored table; partition columns are put back in their declared place."""
-        df = self.spark.read.parquet(self.location(layer, name))
-        return df.select(*columns) if columns else df
+        """A stored table, in the column order it was written with or in that of ``columns``."""
+        if layer == "log":
+            df = self.spark.read.parquet(self.path(layer, name))
+            return df.select(*columns) if columns else df
+        state = self._state(layer, name)
+        if state is None:
+            raise FileNotFoundError(f"there is no stored table {layer}/{name}")
+        schema = T.StructType.fromJson(state["schema"])
+        if not state["parts"]:
+            return self.spark.createDataFrame([], schema).select(*columns or schema.names)
+        base = self.path(layer, name)
+        files = self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{part}" for part in state["parts"]])
+        return files.select(*columns or schema.names)
 
     def try_read(self, layer: str, name: str, columns: list[str] | None = None) -> DataFrame | None:
         """A stored table, or None when it does not exist or cannot be read."""
@@ -72,54 +105,55 @@ class Warehouse:
             df = self.read(layer, name, columns)
             df.schema  # resolves the files now
             return df
-        except AnalysisException:
+        except (AnalysisException, FileNotFoundError):
             return None
 
+    def count(self, layer: str, name: str) -> int | None:
+        df = self.try_read(layer, name)
+        return None if df is None else df.count()
+
     # --- writes ---------------------------------------------------------------------------
 
-    def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: str | None = "load_date") -> None:
-        """Replaces a table's data and schema by a new version.
+    def _write_run(self, df: DataFrame, layer: str, name: str, by: list[str]) -> list[str]:
+        """Stores rows as a new run; returns its partition folders.
 
-        Rows are rebalanced on the partition column first, so each load day is
-        written by few tasks (the adaptive planner splits oversized days).
+        Rows are rebalanced on the partition columns first, so each partition is written by few tasks
+        (the adaptive planner splits oversized ones).
         """
-        writer_df = df.hint("rebalance", partition_by) if partition_by else df
-        writer = writer_df.write
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        version = f"{self.path(layer, name)}/v-{time.time_ns():020d}"
-        writer.parquet(version)
-        if replaced := self._written.get((layer, name)):
-            fs, folder = self._file_system(replaced)
-            fs.delete(folder, True)
-        self._written[layer, name] = version
-
-    def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: str = "load_date", staged: bool = False) -> None:
-        """Replaces the partitions present in ``df``; other partitions are kept.
-
-        ``df`` may be derived from the table itself: unless ``staged`` says it is
-        already checkpointed, it is checkpointed first.
+        run = f"run={time.time_ns():020d}"
+        folder = f"{self.path(layer, name)}/{run}"
+        self._written.add(folder)
+        if not by:
+            df.write.parquet(folder)
+            return [run]
+        df.hint("rebalance", *by).write.partitionBy(*by).parquet(folder)
+        found = self._matching("/".join([folder, *[f"{column}=*" for column in by]]))
+        return [f"{run}/{'/'.join(path.split('/')[-len(by):])}" for path in found]
+
+    def overwrite(self, df: DataFrame, layer: str, name: str, by: tuple[str, ...] = ("load_date",)) -> None:
+        """Replaces a table's data and schema. A table without rows is stored, too."""
+        parts = self._write_run(df, layer, name, list(by))
+        self._switch(layer, name, {"schema": df.schema.jsonValue(), "by": list(by), "parts": parts})
+
+    def update(self, df: DataFrame, layer: str, name: str, replaced: DataFrame | None = None) -> None:
+        """Adds rows to a table in new files, in place of the partitions that ``replaced`` names by their columns.
+
+        ``df`` may be derived from the table itself, whose files stay until the new state holds.
         """
-        staged = df if staged else df.checkpoint(eager=True)
-        if staged.isEmpty():
-            return
-        (
-            staged.hint("rebalance", partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .parquet(self.location(layer, name))
-        )
-
-    def empty_partitions(self, layer: str, name: str, days: list[dt.date], partition_by: str = "load_date") -> None:
-        """Leaves no rows in some load days; other partitions are not touched."""
-        nothing = self.spark.createDataFrame([], self.read(layer, name).drop(partition_by).schema)
-        for day in days:
-            nothing.write.mode("overwrite").parquet(f"{self.location(layer, name)}/{partition_by}={day}")
-
-    def count(self, layer: str, name: str) -> int | None:
-        df = self.try_read(layer, name)
-        return None if df is None else df.count()
+        state = self._state(layer, name)
+        by, gone = state["by"], set()
+        if replaced is not None:
+            for row in replaced.select(*[F.col(c).cast("string") for c in by]).distinct().collect():
+                gone.add("/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if row[c] is None else row[c]}" for c in by))
+        kept = [part for part in state["parts"] if part.partition("/")[2] not in gone]
+        columns = T.StructType.fromJson(state["schema"]).names
+        self._switch(layer, name, state | {"parts": kept + self._write_run(df.select(*columns), layer, name, by)})
+
+    def leftovers(self, layer: str, name: str) -> list[str]:
+        """Folders with rows that the table no longer lists: what earlier sessions replaced, or a stop left unfinished."""
+        state = self._state(layer, name)
+        found = self._matching("/".join([self.path(layer, name), "run=*", *["*=*"] * len(state["by"])]))
+        return [folder for folder in found if not any(folder.endswith(f"/{part}") for part in state["parts"])]
 
     # --- audit log ------------------------------------------------------------------------
 
@@ -127,29 +161,25 @@ class Warehouse:
         """Appends audit events (resource, layer, records_count, status, message)."""
         at = at or utc_now()
         rows = [(at, r, layer, n, status, msg) for r, layer, n, status, msg in events]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(self.path("log", "pipeline_log"))
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("log", "pipeline_log"))
 
     def audit_log(self) -> DataFrame | None:
         return self.try_read("log", "pipeline_log")
 
     # --- progress -------------------------------------------------------------------------
 
-    def mark_finished(self, layer: str, resource: str, days: list[dt.date]) -> None:
-        """Records load days whose results are stored for a layer and resource type."""
-        if not days:
+    def mark_finished(self, layer: str, resource: str, taken: dict[dt.date, int]) -> None:
+        """Records load days whose results are stored for a layer and resource type, with the landed rows taken from each."""
+        if not taken:
             return
         now = utc_now()
-        rows = [(layer, resource, d, now) for d in days]
-        self.spark.createDataFrame(rows, PROGRESS_SCHEMA).write.mode("append").parquet(self.path("log", "progress"))
+        rows = [(layer, resource, day, n, now) for day, n in taken.items()]
+        self.spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("log", "progress"))
 
-    def last_finished(self, layer: str, resource: str) -> dt.date | None:
-        """The latest load day recorded as finished for a layer and resource type."""
+    def finished(self, layer: str, resource: str) -> dict[dt.date, int]:
+        """The load days recorded as finished for a layer and resource type, with the landed rows taken from each."""
         progress = self.try_read("log", "progress")
         if progress is None:
-            return None
-        row = (
-            progress.where((F.col("layer") == layer) & (F.col("resource_type") == resource))
-            .agg(F.max("load_date").alias("d"))
-            .first()
-        )
-        return row["d"] if row else None
+            return {}
+        own = progress.where((F.col("layer") == layer) & (F.col("resource_type") == resource))
+        return {row["load_date"]: row["n"] for row in own.groupBy("load_date").agg(F.sum("landed_rows").alias("n")).collect()}

@@ -139,7 +139,7 @@ def stream_condition_prevalence(spark: SparkSession, source_dir: str, root: str
             keep = stored.join(touched, same_group, "left_anti")
             regrouped = facts.join(touched, [facts[c].eqNullSafe(touched[c]) for c in group], "left_semi")
             result = keep.unionByName(M.condition_prevalence(regrouped))
-        p.wh.overwrite(result, "gold", "gold_condition_prevalence", partition_by=None)
+        p.wh.overwrite(result, "gold", "gold_condition_prevalence", by=())
 
     stream = table_stream(spark, source_dir, "raw_condition.parquet", RAW_SCHEMA)
     run_until_caught_up(stream, on_batch, f"{root}/_streams/prevalence")
@@ -190,7 +190,7 @@ def stream_ingest_counts(spark: SparkSession, source_dir: str, root: str | None
     per_page = stream.groupBy("resource_type", "load_date", "bundle_id", "page_number").agg(F.count(F.lit(1)).alias("entries"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        wh.overwrite(batch, "gold", "page_counters", partition_by=None)
+        wh.overwrite(batch, "gold", "page_counters", by=())
 
     run_until_caught_up(per_page, on_batch, f"{root}/_streams/ingest", output_mode="complete")
     counters = wh.read("gold", "page_counters")
@@ -218,7 +218,7 @@ def log_alert_windows(spark: SparkSession, source_dir: str, root: str | None = N
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        wh.overwrite(batch, "gold", "log_alerts", partition_by=None)
+        wh.overwrite(batch, "gold", "log_alerts", by=())
 
     run_until_caught_up(alerts, on_batch, f"{root}/_streams/alerts", output_mode="complete")
     return wh.read("gold", "log_alerts")

@@ -44,6 +44,23 @@ def test_late_rows_end_as_if_they_had_come_in_time(spark, tmp_path):
         assert tables(late) == tables(whole) != before
 
 
+def test_an_ordinary_run_finds_late_rows(spark, tmp_path):
+    source, raw = str(tmp_path / "source"), str(tmp_path / "source" / "raw_condition.parquet")
+    spark.createDataFrame(ON_TIME, RAW_SCHEMA).write.parquet(raw)
+    Pipeline(spark, source, str(tmp_path / "late")).advance("Condition")
+    more = [*LATE, row(condition("b", "z"), 4), ("broken", *row({}, 1)[1:])]
+    spark.createDataFrame(more, RAW_SCHEMA).write.mode("append").parquet(raw)
+    late = Pipeline(spark, source, str(tmp_path / "late"))
+    run = late.advance("Condition")
+    assert (run.arrived, run.late) == (4, 3)
+    whole = Pipeline(spark, source, str(tmp_path / "whole"))
+    whole.advance("Condition")
+    assert tables(late) == tables(whole)
+    again = late.advance("Condition")
+    assert (again.arrived, again.late) == (0, 0)
+    assert tables(late) == tables(whole)
+
+
 def test_a_stream_over_a_folder_table_merges_a_second_batch_of_a_day(spark, tmp_path):
     source, raw = str(tmp_path / "source"), str(tmp_path / "source" / "raw_condition.parquet")
     spark.createDataFrame(ON_TIME, RAW_SCHEMA).repartition(3).write.parquet(raw)

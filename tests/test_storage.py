@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from carelake.operators import quality as Q
 from carelake.plans import jobs
-from carelake.sources.tables import RAW_SCHEMA
+from carelake.plans.pipeline import Pipeline
+from carelake.sources.tables import RAW_SCHEMA, RAW_TABLES
 from carelake.sources.warehouse import Warehouse
 from carelake.streaming import jobs as streams
 
@@ -30,25 +31,79 @@ def pages(spark, first, keys):
     return spark.createDataFrame(made, streams.PAGES_SCHEMA)
 
 
+def files(df):
+    return {r[0] for r in df.select(F.input_file_name()).distinct().collect()}
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
-    wh.overwrite(spark.range(3), "gold", "t", partition_by=None)
+    wh.overwrite(spark.range(3), "gold", "t", by=())
     with pytest.raises(Exception, match="stopped"):
-        wh.overwrite(spark.range(9).select(F.raise_error(F.lit("stopped")).alias("id")), "gold", "t", partition_by=None)
+        wh.overwrite(spark.range(9).select(F.raise_error(F.lit("stopped")).alias("id")), "gold", "t", by=())
     assert wh.count("gold", "t") == 3
-    wh.overwrite(spark.range(5), "gold", "t", partition_by=None)
+    wh.overwrite(spark.range(5), "gold", "t", by=())
     assert Warehouse(spark, str(tmp_path)).count("gold", "t") == 5
 
 
-def test_emptying_a_day_touches_no_other(spark, tmp_path):
+def test_days_are_replaced_in_one_step(spark, tmp_path, monkeypatch):
     wh = Warehouse(spark, str(tmp_path))
-    days = [dt.date(2026, 6, 1), dt.date(2026, 6, 2)]
-    wh.overwrite(spark.createDataFrame([("a", days[0]), ("b", days[1])], "k string, load_date date"), "bronze", "t")
-    files = wh.read("bronze", "t").where(F.col("load_date") == days[1]).inputFiles()
-    wh.empty_partitions("bronze", "t", days[:1])
-    left = wh.read("bronze", "t", ["k", "load_date"])
-    assert [tuple(r) for r in left.collect()] == [("b", days[1])]
-    assert set(files) & set(left.inputFiles())
+    days = [dt.date(2026, 6, d) for d in (1, 2, 3)]
+    schema = "k string, load_date date"
+    wh.overwrite(spark.createDataFrame(list(zip("abc", days)), schema), "bronze", "t")
+    untouched = files(wh.read("bronze", "t").where(F.col("load_date") == days[1]))
+    update = spark.createDataFrame([("d", days[0])], schema)
+    replaced = spark.createDataFrame([(days[0],), (days[2],)], "load_date date")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "_switch", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            wh.update(update, "bronze", "t", replaced)
+    assert sorted(r.k for r in wh.read("bronze", "t").collect()) == ["a", "b", "c"]
+    wh.update(update, "bronze", "t", replaced)
+    left = Warehouse(spark, str(tmp_path)).read("bronze", "t")
+    assert sorted(map(tuple, left.collect())) == [("b", days[1]), ("d", days[0])]
+    assert untouched < files(left)
+
+
+def test_a_daily_load_leaves_the_files_of_closed_versions(spark, tmp_path):
+    source, root = str(tmp_path / "source"), str(tmp_path / "root")
+    raw = f"{source}/raw_condition.parquet"
+    envelopes(spark, [("a", "x", 1), ("a", "y", 2), ("b", "x", 1), ("c", "x", 2), ("a", "y", 3)]).write.parquet(raw)
+    p = Pipeline(spark, source, root)
+    p.advance("Condition")
+    closed = files(p.silver("Condition").where("not scd_is_current"))
+    envelopes(spark, [("a", "z", 4), ("b", "y", 4)]).write.mode("append").parquet(raw)
+    Pipeline(spark, source, root).advance("Condition")
+    history = p.silver("Condition")
+    assert closed and closed < files(history.where("not scd_is_current"))
+    assert sorted(map(tuple, history.select("fhir_id", "code_value", "scd_version", "scd_is_current").collect())) == [
+        ("a", "x", 1, False), ("a", "y", 2, False), ("a", "z", 3, True), ("b", "x", 1, False), ("b", "y", 2, True), ("c", "x", 1, True),
+    ]
+
+
+def test_types_without_rows_have_empty_tables(spark, tmp_path):
+    for resource, table in RAW_TABLES.items():
+        rows = envelopes(spark, [("a", "x", 1)] if resource == "Condition" else [])
+        rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+    sizes = {(r.layer, r.table_name): r.row_count for r in jobs.refresh_all(spark, str(tmp_path)).collect()}
+    filled = {("bronze", "condition"), ("silver", "condition"), ("gold", "gold_condition_fact"), ("gold", "gold_condition_prevalence")}
+    assert {table for table, n in sizes.items() if n} == filled and len(sizes) == 14
+    for resource in RAW_TABLES:
+        assert jobs.run_silver(spark, str(tmp_path), resource).count() == (resource == "Condition")
+
+
+def test_a_failed_load_is_logged_for_its_layers(spark, tmp_path):
+    for table in RAW_TABLES.values():
+        envelopes(spark, []).write.parquet(str(tmp_path / f"{table}.parquet"))
+    spark.range(1).write.mode("overwrite").parquet(str(tmp_path / "raw_patient.parquet"))
+    p = Pipeline(spark, str(tmp_path), str(tmp_path / "root"))
+    with pytest.raises(RuntimeError, match="Patient"):
+        p.refresh_all()
+    errors = p.wh.audit_log().where("status = 'ERROR' and resource = 'Patient'")
+    assert sorted(r.layer for r in errors.collect()) == ["bronze", "silver"]
 
 
 def test_damaged_pages_are_failed_checks(spark, tmp_path):
