@@ -162,3 +162,26 @@ def status_census(bronze: DataFrame, resource: str) -> DataFrame:
         C.normalize_code("raw_value").alias("normalized_value"),
         "row_count",
     )
+
+
+def loads_to_repeat(log: DataFrame, expected: list[tuple[str, str]]) -> DataFrame:
+    """The daily loads that failed or never ran, from the log's first day to its last.
+
+    ``expected`` lists (layer, resource). A load is ``missing`` on a day without any event of it, and ``failed`` when nothing but
+    errors followed its latest error that day. Errors of the same instant count by the greatest message.
+    """
+    events = log.select(
+        F.to_date("log_ts").alias("day"), "layer", "resource", "log_ts", "message", (F.upper(F.trim("status")) == "ERROR").alias("error")
+    )
+    span = events.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    loads = F.array(*[F.struct(F.lit(layer).alias("layer"), F.lit(resource).alias("resource")) for layer, resource in expected])
+    wanted = span.select(F.explode(F.sequence("first", "last")).alias("day"), loads.alias("loads")).select("day", F.inline("loads"))
+    runs = events.groupBy("day", "layer", "resource").agg(
+        F.max(F.when(F.col("error"), F.struct("log_ts", "message"))).alias("failure"),
+        F.max(F.when(~F.col("error"), F.col("log_ts"))).alias("other"),
+        F.lit(True).alias("ran"),
+    )
+    failed = F.col("failure").isNotNull() & (F.col("other").isNull() | (F.col("other") <= F.col("failure.log_ts")))
+    state = F.when(F.col("ran").isNull(), "missing").when(failed, "failed")
+    found = wanted.join(runs, ["day", "layer", "resource"], "left").withColumn("state", state)
+    return found.where("state is not null").select("day", "layer", "resource", "state", F.col("failure.message").alias("message"))

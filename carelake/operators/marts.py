@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.clinical import age_years, duration_hours
@@ -181,6 +181,52 @@ def condition_prevalence(cond_fact: DataFrame) -> DataFrame:
     )
 
 
+def summary_delta(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The rows of a later patient summary that are new or differ in any column from the earlier one, with the kind of ``change``."""
+    before = earlier.select("patient_id", F.struct(*later.columns).alias("_before"))
+    joined = later.join(before, "patient_id", "left")
+    change = F.when(F.col("_before").isNull(), "new").when(~F.struct(*later.columns).eqNullSafe(F.col("_before")), "changed")
+    rest = [c for c in later.columns if c != "patient_id"]
+    return joined.withColumn("change", change).where("change is not null").select("patient_id", "change", *rest)
+
+
+def research_extract(profile: DataFrame, encounters: DataFrame, observations: DataFrame, conditions: DataFrame, secret: str) -> DataFrame:
+    """All facts of known patients without names, ids or real dates, yet linked by keyed hashes.
+
+    A patient's events move back together by 1 to 365 days, so the times between them stay. Ages above 89 become 90.
+    """
+
+    def key(kind: str, value: str) -> Column:
+        return F.when(F.col(value).isNotNull(), F.sha2(F.concat(F.lit(f"{secret}{kind}/"), F.col(value)), 256))
+
+    def facts(rows: DataFrame, name: str, fact_id: str, encounter_id: str, time: str, status: str, code: str, value=None, unit=None) -> DataFrame:
+        return rows.where("patient_id is not null").select(
+            "patient_id",
+            key(name.capitalize(), fact_id).alias("fact_key"),
+            key("Encounter", encounter_id).alias("encounter_key"),
+            F.lit(name).alias("fact"),
+            F.col(time).alias("real_time"),
+            F.col(status).alias("status"),
+            F.col(code).alias("code"),
+            (F.col(value) if value else F.lit(None)).cast("double").alias("value"),
+            (F.col(unit) if unit else F.lit(None)).cast("string").alias("unit"),
+        )
+
+    all_facts = (
+        facts(encounters, "encounter", "encounter_id", "encounter_id", "encounter_start", "encounter_status", "encounter_class", "duration_hours")
+        .unionByName(facts(observations, "observation", "observation_id", "encounter_id", "obs_datetime", "obs_status", "obs_code", "numeric_value", "unit"))
+        .unionByName(facts(conditions, "condition", "condition_id", "encounter_id", "onset_datetime", "clinical_status", "condition_code"))
+    )
+    shift = F.conv(F.substring(key("shift", "patient_id"), 1, 8), 16, 10).cast("long") % 365 + 1
+    people = profile.select("patient_id", "gender", "date_of_birth", key("Patient", "patient_id").alias("patient_key"), shift.alias("shift"))
+    age = F.least(F.floor(F.datediff(F.to_date("real_time"), "date_of_birth") / F.lit(365.25)), F.lit(90)).cast("bigint")
+    age = F.when(F.col("real_time").isNotNull() & F.col("date_of_birth").isNotNull(), age)
+    moved = F.timestamp_micros(F.unix_micros("real_time") - F.col("shift") * 86_400_000_000)
+    return all_facts.join(people, "patient_id").select(
+        "patient_key", "fact_key", "encounter_key", "fact", moved.alias("event_time"), age.alias("age_years"), "gender", "status", "code", "value", "unit"
+    )
+
+
 # --- reports over the gold tables ---------------------------------------------------------------
 
 

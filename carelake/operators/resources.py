@@ -216,6 +216,18 @@ def classify_envelopes(raw: DataFrame, expected_type: str | None = None) -> Data
     )
 
 
+def concerns_patient(expected_type: Column, patient: str) -> Column:
+    """Whether a raw row is about a patient: their own record, one whose subject they are, or a broken payload with their id.
+
+    Payloads that parsing keeps count by what they refer to, all others by their text.
+    """
+    head = F.from_json("raw_json", f"resourceType string, id string, subject {_REF}")
+    kept = is_json_object("raw_json") & head["id"].isNotNull() & F.coalesce(head["resourceType"] == expected_type, F.lit(True))
+    own = (expected_type == "Patient") & (head["id"] == patient)
+    about = F.coalesce(C.reference_id(head["subject"]["reference"], "Patient") == patient, F.lit(False))
+    return F.coalesce(F.when(kept, own | about).otherwise(F.col("raw_json").contains(patient)), F.lit(False))
+
+
 def typed_provenance(df: DataFrame) -> DataFrame:
     """Types the envelope's extraction time (UTC) and load day, and adds the content hash."""
     return df.withColumns(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.clinical import reference_id
 from carelake.operators import analytics as A
+from carelake.operators import care as K
 from carelake.operators import diagnostics as D
 from carelake.operators import landing as L
 from carelake.operators import marts as M
@@ -23,7 +24,7 @@ from carelake.operators import versions as V
 from carelake.operators.history import latest_per_key
 from carelake.operators.resources import RESOURCE_TYPES, cleanse, parse_resources, spec_for
 from carelake.plans.pipeline import LAYER_PARTITIONS, Pipeline, bronze_rows, replay, silver_needed
-from carelake.sources.tables import RAW_TABLES, ensure_utc, fresh_location, read_all_raw, read_raw, read_table
+from carelake.sources.tables import RAW_SCHEMA, RAW_TABLES, ensure_utc, fresh_location, read_all_raw, read_raw, read_table
 
 # Parameters of the standard runs.
 AS_OF = M.DEFAULT_AS_OF  # age reference day of the patient profile
@@ -31,6 +32,10 @@ BACKFILL_RUN_TS = dt.datetime(2026, 12, 1, 6, 0, 0)  # run time of a first-time
 HISTORY_AT = dt.datetime(2026, 9, 15, 12, 0, 0)  # instant reconstructed by history_as_of
 RESUME_STOP_DAY = dt.date(2026, 9, 15)  # day the interrupted run stops on
 WINDOW_START, WINDOW_END = dt.date(2026, 9, 1), dt.date(2026, 9, 3)  # updated_window bounds, inclusive
+CENSUS_DAYS = dt.date(2026, 6, 1), dt.date(2026, 11, 30)  # first and last day of the inpatient census
+TREND_MONTHS = dt.date(2026, 6, 1), dt.date(2026, 11, 1)  # first and last month of the condition trend
+SUMMARY_INSTANTS = dt.datetime(2026, 11, 1), dt.datetime(2026, 12, 1)  # instants that summary_delta compares
+RESEARCH_SECRET = "study-1/"  # goes into every hash of the research extract
 BARE_SOURCE = "file:bare/condition"
 
 
@@ -239,6 +244,29 @@ def encounter_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.encounter_duration_stats(Layers(spark, source_dir).gold("gold_encounter_fact"))
 
 
+def summary_delta(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a dashboard with the patient summary of one instant needs to show that of a later one."""
+    layers = Layers(spark, source_dir)
+
+    def summary_at(instant: dt.datetime) -> DataFrame:
+        stood = {r: V.as_of(layers.silver(r), instant, spec_for(r).silver_columns) for r in RESOURCE_TYPES}
+        profile = M.patient_profile(stood["Patient"], AS_OF)
+        encounters = M.encounter_fact(stood["Encounter"], profile)
+        return M.patient_summary(profile, encounters, M.observation_fact(stood["Observation"]), M.condition_fact(stood["Condition"]))
+
+    earlier, later = map(summary_at, SUMMARY_INSTANTS)
+    return M.summary_delta(later, earlier)
+
+
+def research_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts of known patients without names, ids or real dates, stored as a table of their own."""
+    p = _pipeline(spark, source_dir, "research")
+    g = Layers(spark, source_dir).gold
+    facts = [g(t) for t in ("gold_encounter_fact", "gold_observation_fact", "gold_condition_fact")]
+    p.wh.overwrite(M.research_extract(g("gold_patient_profile"), *facts, secret=RESEARCH_SECRET), "research", "extract", by=())
+    return p.wh.read("research", "extract")
+
+
 # --- analytics over gold ----------------------------------------------------------------------
 
 
@@ -297,6 +325,35 @@ def approx_daily_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.approx_daily_patients(kept)
 
 
+# --- courses of care --------------------------------------------------------------------------
+
+
+def patient_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    current = Layers(spark, source_dir).current
+    return K.patient_timeline(current("Encounter"), current("Observation"), current("Condition"))
+
+
+def inpatient_readmissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return K.inpatient_readmissions(Layers(spark, source_dir).current("Encounter"))
+
+
+def encounter_length_of_stay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return K.encounter_length_of_stay(Layers(spark, source_dir).current("Encounter"))
+
+
+def inpatient_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    return K.inpatient_census(Layers(spark, source_dir).current("Encounter"), *CENSUS_DAYS)
+
+
+def condition_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return K.condition_trend(Layers(spark, source_dir).silver("Condition"), *TREND_MONTHS)
+
+
+def condition_onset_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    current = Layers(spark, source_dir).current
+    return K.condition_onset_cohorts(current("Condition"), current("Encounter"))
+
+
 # --- histories ------------------------------------------------------------------------------
 
 
@@ -466,18 +523,40 @@ def raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.typed_envelopes(stored)
 
 
-def landed_condition_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lands the search-result pages, then builds the condition history from the stored JSON Lines."""
+def landed_pipeline(spark: SparkSession, source_dir: str, root: str) -> Pipeline:
+    """Lands the search-result pages under ``root``; returns a pipeline that reads the stored JSON Lines and nothing else."""
     from carelake.sources.tables import read_raw_jsonl
-    from carelake.sources.warehouse import Warehouse
 
     ensure_utc(spark)
-    root = fresh_location(spark, "landed-history")
     landed = land_pages(spark, read_table(spark, source_dir, "bundle_pages"), root)
-    if not landed.isEmpty():
-        landed = read_raw_jsonl(spark, Warehouse(spark, root).path("raw", "envelopes"))
-    conditions = parse_resources(landed.where(F.col("resource_type") == "Condition"), "Condition")
-    return replay(conditions, "Condition")[1]
+    path = f"{root}/raw/envelopes"
+    lines = spark.createDataFrame([], RAW_SCHEMA) if landed.isEmpty() else read_raw_jsonl(spark, path)
+    return Pipeline(spark, lambda resource: lines.where(F.col("resource_type") == resource), root, as_of=AS_OF)
+
+
+def landed_condition_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lands the search-result pages, then builds the condition history from the stored JSON Lines."""
+    p = landed_pipeline(spark, source_dir, fresh_location(spark, "landed-history"))
+    return replay(parse_resources(p.raw("Condition"), "Condition"), "Condition")[1]
+
+
+def landed_pages_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Takes landed pages through all stored layers of all types; returns the versions with the landed row that opened each."""
+    p = landed_pipeline(spark, source_dir, fresh_location(spark, "landed-refresh"))
+    p.refresh_all()
+    columns = ["fhir_id", "scd_version", "extraction_timestamp", "api_url_or_params", "load_date", "scd_start_date", "scd_end_date", "scd_is_current"]
+    return Q.union_all([p.silver(r).select(F.lit(r).alias("resource_type"), *columns) for r in RESOURCE_TYPES])
+
+
+ERASED_PATIENT = "1000017"
+
+
+def erase_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads all layers, then erases one patient from them; the rows of each stored table before and after."""
+    p = _pipeline(spark, source_dir, "erasure")
+    p.keep_raw()
+    p.refresh_all()
+    return p.erase_patient(ERASED_PATIENT)
 
 
 def bundle_paging(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -525,6 +604,13 @@ def recent_log_events(spark: SparkSession, source_dir: str, n: int = 20) -> Data
     )
 
 
+def loads_to_repeat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily loads of the audit log that failed or never ran and weren't made good the same day."""
+    ensure_utc(spark)
+    expected = [(layer, r) for layer in ("raw", "bronze", "silver") for r in RESOURCE_TYPES] + [("gold", t) for t in M.GOLD_TABLES]
+    return D.loads_to_repeat(read_table(spark, source_dir, "run_log"), expected)
+
+
 # --- schema drift -------------------------------------------------------------------------------
 
 

@@ -15,6 +15,7 @@ from the stored state and repeats at most the unfinished days, which the operato
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 
 from carelake.operators import history as H
 from carelake.operators import marts
-from carelake.operators.resources import RESOURCE_TYPES, cleanse, parse_resources, spec_for
-from carelake.sources.tables import ensure_utc, read_raw
+from carelake.operators.quality import union_all
+from carelake.operators.resources import RESOURCE_TYPES, cleanse, concerns_patient, parse_resources, spec_for
+from carelake.sources.tables import RAW_SCHEMA, ensure_utc, read_raw
 from carelake.sources.warehouse import Warehouse
 
 RUN_HOUR = 6
@@ -64,12 +66,17 @@ class AdvanceResult:
 
 
 class Pipeline:
-    """Stored layers of one deployment, fed from one folder of landed raw tables."""
+    """Stored layers of one deployment, fed from landed raw rows.
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str, as_of=marts.DEFAULT_AS_OF, run_hour: int = RUN_HOUR):
+    ``source`` is the folder of the raw tables, or a function that gives the raw rows of a resource type.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source: str | Callable[[str], DataFrame], root: str, as_of=marts.DEFAULT_AS_OF, run_hour: int = RUN_HOUR
+    ):
         ensure_utc(spark)
         self.spark = spark
-        self.source_dir = source_dir
+        self.raw = source if callable(source) else lambda resource: read_raw(spark, source, resource)
         self.wh = Warehouse(spark, root)
         self.as_of = as_of
         self.run_hour = run_hour
@@ -87,7 +94,8 @@ class Pipeline:
         result = AdvanceResult(spec.name)
         for group in [tuple(layers)] if together else [(layer,) for layer in layers]:
             try:
-                result = self._load(spec, group, done[group[0]], until, rows)
+                with self.wh.staging():
+                    result = self._load(spec, group, done[group[0]], until, rows)
             except Exception as exc:
                 self.wh.log([(spec.name, layer, None, "ERROR", f"{type(exc).__name__}: {exc}") for layer in group])
                 raise
@@ -95,7 +103,7 @@ class Pipeline:
 
     def _landed_per_day(self, spec, until: dt.date | None, rows: DataFrame | None) -> dict[dt.date, int]:
         if rows is None:
-            rows = read_raw(self.spark, self.source_dir, spec.name).select(F.col("load_date").try_cast("date").alias("load_date"))
+            rows = self.raw(spec.name).select(F.col("load_date").try_cast("date").alias("load_date"))
         counted = rows.where("load_date is not null").groupBy("load_date").count().collect()
         return {day: n for day, n in counted if until is None or day <= until}
 
@@ -105,7 +113,7 @@ class Pipeline:
         landed = self._landed_per_day(spec, until, rows)
         if rows is None:
             taken = {day: n - done.get(day, 0) for day, n in landed.items() if n > done.get(day, 0)}
-            rows = bronze_rows(self.spark, self.source_dir, spec.name)
+            rows = parse_resources(self.raw(spec.name), spec.name)
         else:
             taken = {day: n for day, n in landed.items() if last is None or day > last}
         overdue = [day for day in taken if last is not None and day <= last]
@@ -113,14 +121,11 @@ class Pipeline:
         if overdue:
             self.merge_late(spec.name, rows.where(F.col("load_date").isin(overdue)), layers)
         fresh = [day for day in taken if day not in overdue]
-        if fresh or any(self.wh.try_read(layer, spec.key) is None for layer in layers):
+        if fresh or not all(self.wh.exists(layer, spec.key) for layer in layers):
             pending = rows.where(F.col("load_date").between(min(fresh), max(fresh))) if fresh else rows.where("false")
             self._apply(spec, layers, pending, result)
-        for layer in layers:
-            self.wh.mark_finished(layer, spec.name, taken)
+        self.wh.mark_finished(layers, spec.name, taken)
         changes = f"inserted={result.inserted} changed={result.changed}"
-        if "silver" in layers:
-            changes += f" total={self.wh.count('silver', spec.key)}"
         message = f"days={len(fresh)} rows={result.arrived} late={result.late} {changes}"
         self.wh.log([(spec.name, layer, result.inserted + result.changed, "SUCCESS", message) for layer in layers])
         return result
@@ -128,17 +133,17 @@ class Pipeline:
     def _apply(self, spec, layers: tuple[str, ...], pending: DataFrame, result: AdvanceResult) -> None:
         """Applies unfinished days to the stored tables, from one pass over their rows."""
         source = "silver" if "silver" in layers else "bronze"
-        stored = self.wh.try_read(source, spec.key)
         prior = None
-        if stored is not None:
+        if self.wh.exists(source, spec.key):
+            stored = self.wh.read(source, spec.key)
             prior = H.prior_state(stored.where("scd_is_current") if source == "silver" else stored.withColumn("scd_version", F.lit(0)))
-        openings = H.version_openings(H.day_picks(pending), prior, run_hour=self.run_hour).checkpoint(eager=True)
+        openings = self.wh.staged(H.version_openings(H.day_picks(pending), prior, run_hour=self.run_hour))
         is_new = F.col("_prior_hash").isNull() & (F.col("scd_version") == 1)
         counts = openings.agg(F.count_if(is_new), F.count(F.lit(1))).first()
         result.inserted, result.changed = counts[0], counts[1] - counts[0]
         tables = self._tables(spec, openings)
         for layer in layers:
-            if self.wh.try_read(layer, spec.key) is None:
+            if not self.wh.exists(layer, spec.key):
                 self.wh.overwrite(tables[layer], layer, spec.key, by=LAYER_PARTITIONS[layer])
                 continue
             before, added = self._stored(layer, spec), tables[layer]
@@ -162,7 +167,7 @@ class Pipeline:
         Only the partitions that hold such rows are written again.
         """
         by = list(LAYER_PARTITIONS[layer])
-        touched = before.join(ids, "fhir_id", "left_semi").select(*by).distinct().checkpoint(eager=True)
+        touched = self.wh.staged(before.join(ids, "fhir_id", "left_semi").select(*by).distinct())
         others = before.join(touched, by, "left_semi").join(ids, "fhir_id", "left_anti")
         self.wh.update(others.unionByName(added), layer, spec.key, replaced=touched)
 
@@ -170,7 +175,7 @@ class Pipeline:
         """Replays the whole history of some ids from parsed ``rows``. All other ids keep their rows."""
         spec = spec_for(resource)
         own = rows.join(ids, "fhir_id", "left_semi")
-        openings = H.version_openings(H.day_picks(own), run_hour=self.run_hour).checkpoint(eager=True)
+        openings = self.wh.staged(H.version_openings(H.day_picks(own), run_hour=self.run_hour))
         tables = self._tables(spec, openings)
         for layer in layers:
             self._replace(layer, spec, self._stored(layer, spec), ids, tables[layer])
@@ -182,19 +187,54 @@ class Pipeline:
         landed raw rows and the late ones. All other ids keep their rows, and rows known before change nothing.
         """
         spec, redone = spec_for(resource), 0
-        for layer in layers:
-            last = max(self.wh.finished(layer, spec.name), default=None)
-            if last is None:
-                continue
-            overdue = late.where(F.col("load_date") <= F.lit(last))
-            ids = overdue.select("fhir_id").distinct().checkpoint(eager=True)
-            redone = ids.count()
-            if redone:
-                landed = bronze_rows(self.spark, self.source_dir, spec.name).where(F.col("load_date") <= F.lit(last))
-                self.rebuild(spec.name, ids, landed.unionByName(overdue), (layer,))
-                self.wh.log([(spec.name, layer, redone, "SUCCESS", f"late rows of {redone} resources merged")])
+        with self.wh.staging():
+            for layer in layers:
+                last = max(self.wh.finished(layer, spec.name), default=None)
+                if last is None:
+                    continue
+                overdue = late.where(F.col("load_date") <= F.lit(last))
+                ids = self.wh.staged(overdue.select("fhir_id").distinct())
+                redone = ids.count()
+                if redone:
+                    landed = parse_resources(self.raw(spec.name), spec.name).where(F.col("load_date") <= F.lit(last))
+                    self.rebuild(spec.name, ids, landed.unionByName(overdue), (layer,))
+                    self.wh.log([(spec.name, layer, redone, "SUCCESS", f"late rows of {redone} resources merged")])
         return redone
 
+    # --- raw copies and erasure -----------------------------------------------------------
+
+    def keep_raw(self) -> None:
+        """Stores the landed rows of all types as raw tables of this deployment, which it reads from then on."""
+        for resource in RESOURCE_TYPES:
+            self.wh.overwrite(self.raw(resource), "raw", spec_for(resource).key)
+        self.raw = lambda resource: self.wh.read("raw", spec_for(resource).key, RAW_SCHEMA.names)
+
+    def erase_patient(self, patient: str) -> DataFrame:
+        """Removes a patient, and all that refers to them, from the stored raw, bronze, silver and gold tables.
+
+        The tables end as if the rows had never landed: histories of resources that referred to the patient for a time
+        only are built anew from their other rows. Broken payloads go if the id occurs anywhere in them. Needs ``keep_raw``.
+        Returns the rows of each stored table before and after. Files that earlier sessions replaced may
+        still hold the patient; they can't be removed here, so the audit log names them in a WARNING.
+        """
+        before = self.table_sizes(raw=True)
+        for resource in RESOURCE_TYPES:
+            spec = spec_for(resource)
+            with self.wh.staging():
+                marked = self.raw(spec.name).withColumn("_gone", concerns_patient(F.lit(spec.name), patient))
+                days = self.wh.staged(marked.where("_gone").select("load_date").distinct())
+                ids = self.wh.staged(parse_resources(marked.where("_gone"), spec.name).select("fhir_id").distinct())
+                left = marked.where("not _gone").drop("_gone")
+                self.rebuild(spec.name, ids, parse_resources(left, spec.name))
+                self.wh.update(left.join(days, "load_date", "left_semi"), "raw", spec.key, replaced=days)
+            self.wh.log([(spec.name, layer, None, "SUCCESS", "rows of one patient erased") for layer in ("raw", "bronze", "silver")])
+        self.publish_gold()
+        after = self.table_sizes(raw=True).withColumnRenamed("row_count", "rows_after")
+        tables = [(layer, name) for layer, name, _ in before.collect()]
+        if old := [folder for layer, name in tables for folder in self.wh.leftovers(layer, name)]:
+            self.wh.log([("Patient", "raw", len(old), "WARNING", "remove by hand what earlier sessions replaced: " + " ".join(old))])
+        return before.withColumnRenamed("row_count", "rows_before").join(after, ["layer", "table_name"])
+
     # --- gold -----------------------------------------------------------------------------
 
     def silver(self, resource: str) -> DataFrame:
@@ -270,14 +310,15 @@ class Pipeline:
             raise RuntimeError(f"refresh failed for {names}") from failures[0][1]
         return self.table_sizes()
 
-    def table_sizes(self) -> DataFrame:
-        rows = []
-        for layer in ("bronze", "silver"):
-            for r in RESOURCE_TYPES:
-                rows.append((layer, spec_for(r).key, self.wh.count(layer, spec_for(r).key)))
-        for t in marts.GOLD_TABLES:
-            rows.append(("gold", t, self.wh.count("gold", t)))
-        return self.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+    def table_sizes(self, raw: bool = False) -> DataFrame:
+        """The rows of each stored table, counted in one job."""
+        layers = ("raw", "bronze", "silver") if raw else ("bronze", "silver")
+        names = [(layer, spec_for(r).key) for layer in layers for r in RESOURCE_TYPES] + [("gold", t) for t in marts.GOLD_TABLES]
+        counts = [
+            self.wh.read(layer, name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+            for layer, name in names
+        ]
+        return self.spark.createDataFrame(union_all(counts).collect(), "layer string, table_name string, row_count bigint")
 
 
 GOLD_INPUTS = ("gold_patient_profile", "gold_encounter_fact", "gold_observation_fact", "gold_condition_fact")

@@ -406,6 +406,102 @@ select raw_json, timestamp '2026-12-01 06:00:00' as extraction_timestamp, 'file:
 from raw_condition where json_type(try_cast(raw_json as json)) = 'OBJECT'"""
 
 
+PATIENT_TIMELINE = f"""
+with events as (
+  select patient_id, period_start as event_time, 'encounter' as event_type, fhir_id as event_id, type_display as event_name,
+    case when period_end >= period_start then period_end else period_start end as until from {_current('Encounter')}
+  union all select patient_id, effective_dt, 'observation', fhir_id, code_display, null from {_current('Observation')}
+  union all select patient_id, onset_datetime, 'condition', fhir_id, code_display, null from {_current('Condition')}),
+placed as (
+  select *, row_number() over (partition by patient_id order by event_time nulls last, event_type, event_id) as position,
+    max(until) over (partition by patient_id order by event_time nulls last, event_type, event_id
+                     rows between unbounded preceding and 1 preceding) as latest
+  from events where patient_id is not null)
+select patient_id, position, event_time, event_type, event_id, event_name,
+  case when event_type = 'encounter' and event_time is not null and latest is not null
+       then greatest(0, (epoch_us(event_time) - epoch_us(latest)) / 86400e6) end as gap_days
+from placed"""
+
+_INPATIENTS = f"""(select *, upper(trim(class_code, ' ')) as encounter_class from {_current('Encounter')}
+  where upper(trim(class_code, ' ')) in ('IMP', 'ACUTE', 'NONAC'))"""
+
+INPATIENT_READMISSIONS = f"""
+with stays as (select * from {_INPATIENTS} where patient_id is not null and period_start is not null),
+discharges as (
+  select date_trunc('month', period_end)::date as month, exists (
+    select 1 from stays s where s.patient_id = d.patient_id and s.status in ('finished', 'in-progress')
+      and s.period_start > d.period_end and s.period_start <= d.period_end + interval 720 hours) as again
+  from stays d where status = 'finished' and period_end >= period_start)
+select month, count(*) as discharges, count_if(again) as readmitted, count_if(again) / count(*) as rate
+from discharges group by month"""
+
+ENCOUNTER_LENGTH_OF_STAY = f"""
+select encounter_class, date_trunc('month', period_start)::date as month, count(*) as stays,
+  quantile_cont(hours, 0.5) as median_hours, quantile_cont(hours, 0.9) as p90_hours
+from (select *, ({_HOURS})::double as hours from {_INPATIENTS} where status = 'finished')
+where hours >= 0 group by all"""
+
+INPATIENT_CENSUS = f"""
+with stays as (
+  select period_start as s, case when status = 'finished' then period_end end as e from {_INPATIENTS}
+  where period_start is not null and (status = 'in-progress' or (status = 'finished' and period_end >= period_start))),
+days as (select unnest(generate_series(timestamp '2026-06-01', timestamp '2026-11-30', interval 1 day)) as d),
+moments as (select d, d as t from days union select d, s from days join stays on s >= d and s < d + interval 1 day),
+present as (select d, t, count(s) as n from moments left join stays on s <= t and (e is null or e > t) group by all),
+peaks as (select d, max(n) as peak from present group by d)
+select d::date as day,
+  (select count(*) from stays where s >= d and s < d + interval 1 day) as admissions,
+  (select count(*) from stays where e >= d and e < d + interval 1 day) as discharges,
+  (select count(*) from stays where s < d + interval 1 day and (e is null or e >= d + interval 1 day)) as present_at_end,
+  peak
+from peaks"""
+
+CONDITION_TREND = f"""
+with months as (select unnest(generate_series(timestamp '2026-06-01', timestamp '2026-11-01', interval 1 month)) as m)
+select m::date as month, code_system, code_value, count(*) as active_cases, count(distinct patient_id) as patients
+from months join ({silver_sql('Condition')}) on scd_start_date <= m + interval 1 month
+  and (scd_end_date is null or scd_end_date > m + interval 1 month)
+where clinical_status = 'active' group by all"""
+
+CONDITION_ONSET_COHORTS = f"""
+with firsts as (
+  select patient_id, min(onset_datetime) as onset from {_current('Condition')}
+  where clinical_status = 'active' and patient_id is not null and onset_datetime is not null group by 1)
+select year(onset)::int as onset_year, count(distinct f.patient_id) as patients, count(e.fhir_id) as later_encounters
+from firsts f left join {_current('Encounter')} e on e.patient_id = f.patient_id and e.period_start > onset
+group by 1"""
+
+LOADS_TO_REPEAT = """
+with events as (select log_ts::date as day, *, upper(trim(status, ' ')) = 'ERROR' as error from run_log),
+days as (select unnest(generate_series(min(day), max(day), interval 1 day))::date as day from events),
+loads as (
+  select l as layer, r as resource from unnest(['raw', 'bronze', 'silver']) a(l), unnest(['Patient', 'Encounter', 'Observation', 'Condition']) b(r)
+  union all select 'gold', unnest(['gold_patient_profile', 'gold_encounter_fact', 'gold_observation_fact', 'gold_condition_fact',
+    'gold_patient_summary', 'gold_condition_prevalence'])),
+last as (select day, layer, resource, max(log_ts) as t from events where error group by all)
+select d.day, l.layer, l.resource, 'missing' as state, null as message from days d, loads l
+where not exists (select 1 from events e where e.day = d.day and e.layer = l.layer and e.resource = l.resource)
+union all
+select day, layer, resource, 'failed', (select max(message) from events e where error and e.log_ts = t and e.layer = x.layer and e.resource = x.resource)
+from last x join loads using (layer, resource)
+where not exists (select 1 from events e where not error and e.day = x.day and e.log_ts > t and e.layer = x.layer and e.resource = x.resource)"""
+
+RESEARCH_EXTRACT = f"""
+with facts as (
+  select 'encounter' as fact, 'Encounter/' || encounter_id as fact_id, encounter_id, patient_id, encounter_start as t,
+    encounter_status as status, encounter_class as code, duration_hours as value, null as unit from ({ENCOUNTER_FACT})
+  union all select 'observation', 'Observation/' || observation_id, encounter_id, patient_id, obs_datetime, obs_status, obs_code,
+    numeric_value, unit from ({OBSERVATION_FACT})
+  union all select 'condition', 'Condition/' || condition_id, encounter_id, patient_id, onset_datetime, clinical_status, condition_code,
+    null, null from ({CONDITION_FACT}))
+select sha256('study-1/Patient/' || patient_id) as patient_key, sha256('study-1/' || fact_id) as fact_key,
+  sha256('study-1/Encounter/' || encounter_id) as encounter_key, fact,
+  t - to_days((1 + ('0x' || substr(sha256('study-1/shift/' || patient_id), 1, 8))::bigint % 365)::int) as event_time,
+  case when t is not null and date_of_birth is not null
+       then least(90, floor((t::date - date_of_birth) / 365.25))::bigint end as age_years,
+  p.gender, status, code, value, unit
+from facts join ({PATIENT_PROFILE}) p using (patient_id)"""
+
 ORACLES: dict[str, str] = {
     "ingest_counts": INGEST_COUNTS,
     "stream_ingest_counts": INGEST_COUNTS,
@@ -453,4 +549,12 @@ ORACLES: dict[str, str] = {
     "unparseable_dates": UNPARSEABLE_DATES,
     "scd2_change_counts": SCD2_CHANGE_COUNTS,
     "bare_resource_scan": BARE_RESOURCE_SCAN,
+    "patient_timeline": PATIENT_TIMELINE,
+    "inpatient_readmissions": INPATIENT_READMISSIONS,
+    "encounter_length_of_stay": ENCOUNTER_LENGTH_OF_STAY,
+    "inpatient_census": INPATIENT_CENSUS,
+    "condition_trend": CONDITION_TREND,
+    "condition_onset_cohorts": CONDITION_ONSET_COHORTS,
+    "loads_to_repeat": LOADS_TO_REPEAT,
+    "research_extract": RESEARCH_EXTRACT,
 }

@@ -14,6 +14,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +46,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: set[str] = set()
+        self._staged: list[str] = []
+        self._depth = 0
 
     # --- states ---------------------------------------------------------------------------
 
@@ -82,6 +86,9 @@ class Warehouse:
             if f"{base}/{part.split('/')[0]}" in self._written:
                 fs.delete(self._file_system(f"{base}/{part}")[1], True)
 
+    def exists(self, layer: str, name: str) -> bool:
+        return bool(self._matching(f"{self.path(layer, name)}/states/*.json"))
+
     # --- reads ----------------------------------------------------------------------------
 
     def read(self, layer: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -128,7 +135,7 @@ class Warehouse:
             return [run]
         df.hint("rebalance", *by).write.partitionBy(*by).parquet(folder)
         found = self._matching("/".join([folder, *[f"{column}=*" for column in by]]))
-        return [f"{run}/{'/'.join(path.split('/')[-len(by):])}" for path in found]
+        return [f"{run}/{'/'.join(path.split('/')[-len(by) :])}" for path in found]
 
     def overwrite(self, df: DataFrame, layer: str, name: str, by: tuple[str, ...] = ("load_date",)) -> None:
         """Replaces a table's data and schema. A table without rows is stored, too."""
@@ -155,6 +162,27 @@ class Warehouse:
         found = self._matching("/".join([self.path(layer, name), "run=*", *["*=*"] * len(state["by"])]))
         return [folder for folder in found if not any(folder.endswith(f"/{part}") for part in state["parts"])]
 
+    # --- intermediate results ---------------------------------------------------------------
+
+    @contextmanager
+    def staging(self) -> Iterator[None]:
+        """What is staged inside this block goes when the outermost one ends."""
+        self._depth += 1
+        try:
+            yield
+        finally:
+            self._depth -= 1
+            while not self._depth and self._staged:
+                fs, folder = self._file_system(self._staged.pop())
+                fs.delete(folder, True)
+
+    def staged(self, df: DataFrame) -> DataFrame:
+        """Stores an intermediate result beside the tables, so that it is computed once and lost executors cost little."""
+        folder = f"{self.root}/staged/{time.time_ns():020d}"
+        self._staged.append(folder)
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
     # --- audit log ------------------------------------------------------------------------
 
     def log(self, events: list[tuple[str, str, int | None, str, str]], at: dt.datetime | None = None) -> None:
@@ -168,12 +196,12 @@ class Warehouse:
 
     # --- progress -------------------------------------------------------------------------
 
-    def mark_finished(self, layer: str, resource: str, taken: dict[dt.date, int]) -> None:
-        """Records load days whose results are stored for a layer and resource type, with the landed rows taken from each."""
+    def mark_finished(self, layers: tuple[str, ...], resource: str, taken: dict[dt.date, int]) -> None:
+        """Records load days whose results are stored for some layers of a resource type, with the landed rows taken from each."""
         if not taken:
             return
         now = utc_now()
-        rows = [(layer, resource, day, n, now) for day, n in taken.items()]
+        rows = [(layer, resource, day, n, now) for layer in layers for day, n in taken.items()]
         self.spark.createDataFrame(rows, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("log", "progress"))
 
     def finished(self, layer: str, resource: str) -> dict[dt.date, int]:
