@@ -17,8 +17,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import history as H
@@ -118,67 +119,82 @@ class Pipeline:
             taken = {day: n for day, n in landed.items() if last is None or day > last}
         overdue = [day for day in taken if last is not None and day <= last]
         result = AdvanceResult(spec.name, sum(taken.values()), sum(taken[day] for day in overdue))
-        if overdue:
-            self.merge_late(spec.name, rows.where(F.col("load_date").isin(overdue)), layers)
         fresh = [day for day in taken if day not in overdue]
-        if fresh or not all(self.wh.exists(layer, spec.key) for layer in layers):
+        if taken or not all(self.wh.exists(layer, spec.key) for layer in layers):
             pending = rows.where(F.col("load_date").between(min(fresh), max(fresh))) if fresh else rows.where("false")
-            self._apply(spec, layers, pending, result)
+            if overdue:
+                late = self.wh.staged(rows.where(F.col("load_date").isin(overdue)).select("fhir_id").distinct())
+                known = rows.where(F.col("load_date") <= F.lit(max(last, *taken)))
+                self._apply(spec, layers, pending.join(late, "fhir_id", "left_anti"), result, late, known)
+            else:
+                self._apply(spec, layers, pending, result)
+        if until is not None and (last is None or until > last):
+            taken.setdefault(until, 0)  # rows of this day or an earlier one are late from now on
         self.wh.mark_finished(layers, spec.name, taken)
         changes = f"inserted={result.inserted} changed={result.changed}"
         message = f"days={len(fresh)} rows={result.arrived} late={result.late} {changes}"
         self.wh.log([(spec.name, layer, result.inserted + result.changed, "SUCCESS", message) for layer in layers])
         return result
 
-    def _apply(self, spec, layers: tuple[str, ...], pending: DataFrame, result: AdvanceResult) -> None:
-        """Applies unfinished days to the stored tables, from one pass over their rows."""
+    def _apply(
+        self, spec, layers: tuple[str, ...], pending: DataFrame, result: AdvanceResult, redone: DataFrame | None = None, known: DataFrame | None = None
+    ) -> None:
+        """Applies unfinished days to the stored tables, from one pass over their rows.
+
+        The ids in ``redone`` get their whole history anew from the ``known`` rows; all others go on from their stored state.
+        """
         source = "silver" if "silver" in layers else "bronze"
         prior = None
         if self.wh.exists(source, spec.key):
             stored = self.wh.read(source, spec.key)
             prior = H.prior_state(stored.where("scd_is_current") if source == "silver" else stored.withColumn("scd_version", F.lit(0)))
-        openings = self.wh.staged(H.version_openings(H.day_picks(pending), prior, run_hour=self.run_hour))
+        openings = H.version_openings(H.day_picks(pending), prior, run_hour=self.run_hour).withColumn("_redone", F.lit(False))
+        if redone is not None:
+            anew = H.version_openings(H.day_picks(known.join(redone, "fhir_id", "left_semi")), run_hour=self.run_hour)
+            openings = openings.unionByName(anew.withColumn("_redone", F.lit(True)))
+        openings = self.wh.staged(openings)
         is_new = F.col("_prior_hash").isNull() & (F.col("scd_version") == 1)
-        counts = openings.agg(F.count_if(is_new), F.count(F.lit(1))).first()
-        result.inserted, result.changed = counts[0], counts[1] - counts[0]
-        tables = self._tables(spec, openings)
+        result.inserted, result.changed = openings.where("not _redone").agg(F.count_if(is_new), F.count_if(~is_new)).first()
+
+        bronze = H.replay_bronze(None, openings).select(*spec.bronze_columns)
+        silver = history_from_openings(openings, spec.name)
+        ids = openings.select("fhir_id", "_redone")
+        if redone is not None:  # ids without any row left have no openings
+            ids = ids.unionByName(redone.select("fhir_id", F.lit(True).alias("_redone")))
+        ids = ids.distinct()
         for layer in layers:
+            added = bronze if layer == "bronze" else silver
             if not self.wh.exists(layer, spec.key):
-                self.wh.overwrite(tables[layer], layer, spec.key, by=LAYER_PARTITIONS[layer])
+                self.wh.overwrite(added, layer, spec.key, by=LAYER_PARTITIONS[layer])
                 continue
-            before, added = self._stored(layer, spec), tables[layer]
+            before = self.wh.read(layer, spec.key)
+            gone = F.col("_redone").isNotNull()
             if layer == "silver":
-                before = before.where("scd_is_current")
-                added = added.unionByName(H.closed_priors(before, added).select(*spec.silver_columns))
-            self._replace(layer, spec, before, tables["bronze"].select("fhir_id"), added)
-
-    def _tables(self, spec, openings: DataFrame) -> dict[str, DataFrame]:
-        return {
-            "bronze": H.replay_bronze(None, openings).select(*spec.bronze_columns),
-            "silver": history_from_openings(openings, spec.name),
-        }
+                current = before.where("scd_is_current")
+                going_on = current if redone is None else current.join(redone, "fhir_id", "left_anti")
+                added = added.unionByName(H.closed_priors(going_on, silver).select(*spec.silver_columns))
+                gone = gone & (F.col("_redone") | F.col("scd_is_current"))
+                before = current if redone is None else before
+            self._replace(layer, spec, before.join(ids, "fhir_id", "left"), gone, added)
 
-    def _stored(self, layer: str, spec) -> DataFrame:
-        return self.wh.read(layer, spec.key, spec.bronze_columns if layer == "bronze" else spec.silver_columns)
+    def _replace(self, layer: str, spec, before: DataFrame, gone: Column, added: DataFrame) -> None:
+        """Puts ``added`` in place of the stored rows that are ``gone``, in one step.
 
-    def _replace(self, layer: str, spec, before: DataFrame, ids: DataFrame, added: DataFrame) -> None:
-        """Puts ``added`` in place of the rows of some ids among the stored rows ``before``, in one step.
-
-        Only the partitions that hold such rows are written again.
+        Only the partitions that hold such rows are written again; their values are few and go to the driver.
         """
-        by = list(LAYER_PARTITIONS[layer])
-        touched = self.wh.staged(before.join(ids, "fhir_id", "left_semi").select(*by).distinct())
-        others = before.join(touched, by, "left_semi").join(ids, "fhir_id", "left_anti")
-        self.wh.update(others.unionByName(added), layer, spec.key, replaced=touched)
+        by = LAYER_PARTITIONS[layer]
+        touched = [tuple(row) for row in before.where(gone).select(*by).distinct().collect()]
+        within = F.lit(False)
+        for group in {values[:-1] for values in touched}:
+            days = [values[-1] for values in touched if values[:-1] == group]
+            same_day = F.col("load_date").isin([day for day in days if day]) | (F.col("load_date").isNull() & F.lit(None in days))
+            within = within | reduce(Column.__and__, [F.col(c) == value for c, value in zip(by, group)], same_day)
+        self.wh.update(before.where(within & ~gone).select(*added.columns).unionByName(added), layer, spec.key, touched)
 
     def rebuild(self, resource: str, ids: DataFrame, rows: DataFrame, layers=("bronze", "silver")) -> None:
         """Replays the whole history of some ids from parsed ``rows``. All other ids keep their rows."""
         spec = spec_for(resource)
-        own = rows.join(ids, "fhir_id", "left_semi")
-        openings = self.wh.staged(H.version_openings(H.day_picks(own), run_hour=self.run_hour))
-        tables = self._tables(spec, openings)
-        for layer in layers:
-            self._replace(layer, spec, self._stored(layer, spec), ids, tables[layer])
+        self._apply(spec, tuple(layers), rows.where("false"), AdvanceResult(spec.name), ids, rows)
 
     def merge_late(self, resource: str, late: DataFrame, layers=("bronze", "silver")) -> int:
         """Merge parsed rows whose load day was finished before they arrived; returns how many ids they belong to.
@@ -222,11 +238,11 @@ class Pipeline:
             spec = spec_for(resource)
             with self.wh.staging():
                 marked = self.raw(spec.name).withColumn("_gone", concerns_patient(F.lit(spec.name), patient))
-                days = self.wh.staged(marked.where("_gone").select("load_date").distinct())
+                days = [tuple(row) for row in marked.where("_gone").select("load_date").distinct().collect()]
                 ids = self.wh.staged(parse_resources(marked.where("_gone"), spec.name).select("fhir_id").distinct())
                 left = marked.where("not _gone").drop("_gone")
                 self.rebuild(spec.name, ids, parse_resources(left, spec.name))
-                self.wh.update(left.join(days, "load_date", "left_semi"), "raw", spec.key, replaced=days)
+                self.wh.update(left.where(F.col("load_date").isin([day for day, in days])), "raw", spec.key, days)
             self.wh.log([(spec.name, layer, None, "SUCCESS", "rows of one patient erased") for layer in ("raw", "bronze", "silver")])
         self.publish_gold()
         after = self.table_sizes(raw=True).withColumnRenamed("row_count", "rows_after")

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -39,6 +39,11 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def _partition_text(value) -> str:
+    """A date, boolean or null as partition folders name it."""
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value).lower()
+
+
 class Warehouse:
     """The stored tables of one deployment, under one root folder."""
 
@@ -142,19 +147,16 @@ class Warehouse:
         parts = self._write_run(df, layer, name, list(by))
         self._switch(layer, name, {"schema": df.schema.jsonValue(), "by": list(by), "parts": parts})
 
-    def update(self, df: DataFrame, layer: str, name: str, replaced: DataFrame | None = None) -> None:
-        """Adds rows to a table in new files, in place of the partitions that ``replaced`` names by their columns.
+    def update(self, df: DataFrame, layer: str, name: str, replaced: Iterable[tuple] = ()) -> None:
+        """Adds rows to a table in new files, in place of the partitions that ``replaced`` gives by their values.
 
         ``df`` may be derived from the table itself, whose files stay until the new state holds.
         """
         state = self._state(layer, name)
-        by, gone = state["by"], set()
-        if replaced is not None:
-            for row in replaced.select(*[F.col(c).cast("string") for c in by]).distinct().collect():
-                gone.add("/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if row[c] is None else row[c]}" for c in by))
+        gone = {"/".join(f"{c}={_partition_text(v)}" for c, v in zip(state["by"], values, strict=True)) for values in replaced}
         kept = [part for part in state["parts"] if part.partition("/")[2] not in gone]
         columns = T.StructType.fromJson(state["schema"]).names
-        self._switch(layer, name, state | {"parts": kept + self._write_run(df.select(*columns), layer, name, by)})
+        self._switch(layer, name, state | {"parts": kept + self._write_run(df.select(*columns), layer, name, state["by"])})
 
     def leftovers(self, layer: str, name: str) -> list[str]:
         """Folders with rows that the table no longer lists: what earlier sessions replaced, or a stop left unfinished."""

@@ -56,8 +56,13 @@ def test_an_ordinary_run_finds_late_rows(spark, tmp_path):
     whole = Pipeline(spark, source, str(tmp_path / "whole"))
     whole.advance("Condition")
     assert tables(late) == tables(whole)
+    spark.createDataFrame([row(condition("a", "w"), 1)], RAW_SCHEMA).write.mode("append").parquet(raw)
+    only_late = late.advance("Condition")
+    assert (only_late.arrived, only_late.late) == (1, 1)
     again = late.advance("Condition")
     assert (again.arrived, again.late) == (0, 0)
+    whole = Pipeline(spark, source, str(tmp_path / "whole again"))
+    whole.advance("Condition")
     assert tables(late) == tables(whole)
 
 

@@ -52,7 +52,7 @@ def test_days_are_replaced_in_one_step(spark, tmp_path, monkeypatch):
     wh.overwrite(spark.createDataFrame(list(zip("abc", days)), schema), "bronze", "t")
     untouched = files(wh.read("bronze", "t").where(F.col("load_date") == days[1]))
     update = spark.createDataFrame([("d", days[0])], schema)
-    replaced = spark.createDataFrame([(days[0],), (days[2],)], "load_date date")
+    replaced = [(days[0],), (days[2],)]
 
     def stop(*args):
         raise RuntimeError("stopped")
