@@ -47,9 +47,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold benchmark items; rows without an id are told apart by their text."""
     row = F.struct("doc_id", F.xxhash64("text").alias("text"))
     leaks = find_leaks(docs.select(row.alias("doc_id"), "text"), read_table(spark, folder, "benchmark"))
-    leaks = leaks.select(F.col("doc_id.doc_id").alias("leak_id"), F.col("doc_id.text").alias("leak_text")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.xxhash64("text") == F.col("leak_text"))
-    return docs.join(leaks, same, "left_anti").select(*docs.columns)
+    packed = docs.select(row.alias("row"), F.struct(*docs.columns).alias("document"))  # a column may have any name
+    return packed.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -95,8 +95,9 @@ def test_short_items_and_scripts_without_spaces(spark):
 def test_leaking_rows_without_an_id_are_dropped(spark, tmp_path):
     spark.createDataFrame([(0, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(None, ITEM), (None, "Plain words about the weather."), (1, "More of them."), (2, ITEM), (None, None)]
-    kept = corpus_pipeline.drop_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
-    assert {tuple(r) for r in kept.collect()} == {rows[1], rows[2], rows[4]}
+    docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, leak_id int, row string")
+    kept = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path))
+    assert {tuple(r)[:2] for r in kept.collect()} == {rows[1], rows[2], rows[4]}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001"])
