@@ -23,12 +23,15 @@ def top_level_members(text: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when the whole text is one JSON object (empty objects included); false otherwise, never NULL.
 
-    Spark's JSON functions stop at the end of the first value. Read as the only element of an
-    array, an object with anything after it no longer parses.
+    Spark's JSON functions stop at the end of the first value. Read as the only element of an array, and as the only member
+    of an object, no text with anything after its first value parses both times. Names and texts in single quotes don't count.
     """
     text = _col(text)
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(alone & F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{"), F.lit(False))
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+    member = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), "x string, broken string", strict)
+    starts = F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{")
+    return F.coalesce(starts & alone & member["broken"].isNull(), F.lit(False))
 
 
 def json_text(text: Column | str, path: str) -> Column:

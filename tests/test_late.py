@@ -80,8 +80,9 @@ def test_a_stream_over_a_folder_table_merges_a_second_batch_of_a_day(spark, tmp_
 
 def test_only_whole_json_objects_count(spark):
     texts = ['{"id":"3"}', ' {"id":"3"}\n', "{}", '{"id":"3"} junk', '{"id":"3"} {"a":1}', "[1]", '{"id"', "", None, '{"a":1},{"b":2}']
+    texts += ['{"id":"3"}] junk', "{'id':'3'}", '{"id":"3"}}', '{"a":[{"b":null}],"a":1}']
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(is_json_object("t")).collect()
-    assert [r[0] for r in rows] == [True, True, True] + [False] * 7
+    assert [r[0] for r in rows] == [True, True, True] + [False] * 10 + [True]
 
 
 def test_text_never_becomes_a_number_that_is_not_finite(spark):
