@@ -15,6 +15,7 @@ from carelake.functions.clinical import duration_hours
 
 INPATIENT_CLASSES = ("IMP", "ACUTE", "NONAC")
 READMISSION_DAYS = 30
+SPAN_LEVELS = 24  # lengths of the spans that observation_visits looks up: 1 microsecond to 2.2 years, each 4 times the last
 
 
 def month_of(time: Column | str) -> Column:
@@ -172,3 +173,52 @@ def condition_onset_cohorts(conditions: DataFrame, encounters: DataFrame) -> Dat
     return patients.join(later, "onset_year", "left").select(
         "onset_year", "patients", F.coalesce("count", F.lit(0)).alias("later_encounters")
     )
+
+
+def _spans(start: Column, end: Column, level: Column) -> Column:
+    """Of the spans of 4^level microseconds, those that tile the time from ``start`` to before ``end`` with all other levels.
+
+    Spans whose span one level up fits as well are left to that level.
+    """
+
+    def inside(span: Column) -> Column:
+        up = F.floor(span / 4) * 4
+        return (span >= low) & (span < high) & ((level == SPAN_LEVELS - 1) | (up < low) | (up + 4 > high))
+
+    low = -F.call_function("shiftright", -start, 2 * level)
+    high = F.call_function("shiftright", end, 2 * level)
+    edges = F.array(low, low + 1, low + 2, high - 3, high - 2, high - 1)
+    spans = F.when((level == SPAN_LEVELS - 1) & (low < high), F.sequence(low, high - 1)).otherwise(edges)
+    return F.array_distinct(F.filter(spans, inside))
+
+
+def observation_visits(observations: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Each observation with its visit: the encounter it names, else the latest begun of those that were going on at its time.
+
+    Encounters without a start or end, and those planned, cancelled or entered in error, are only visits where they are named.
+    Each encounter's time is tiled by spans of many lengths, and a patient's span keeps its latest encounter alone. An
+    observation looks up the one span of each length that holds its time, so overlapping encounters never multiply rows.
+    """
+    levels = F.explode(F.sequence(F.lit(0), F.lit(SPAN_LEVELS - 1)))
+    held = encounters.where("patient_id is not null and period_start <= period_end").where(
+        F.coalesce(~F.col("status").isin("planned", "cancelled", "entered-in-error"), F.lit(True))
+    )
+    latest = (
+        held.select("patient_id", "period_start", "period_end", "fhir_id", levels.alias("level"))
+        .withColumn("span", F.explode(_spans(F.unix_micros("period_start"), F.unix_micros("period_end") + 1, F.col("level"))))
+        .groupBy("patient_id", "level", "span")
+        .agg(F.max(F.struct("period_start", "fhir_id")).alias("visit"))
+    )
+    asked = observations.where("encounter_id is null and patient_id is not null and effective_dt is not null")
+    asked = asked.select("patient_id", "fhir_id", "effective_dt", levels.alias("level")).withColumn(
+        "span", F.call_function("shiftright", F.unix_micros("effective_dt"), 2 * F.col("level"))
+    )
+    inferred = asked.join(latest, ["patient_id", "level", "span"]).groupBy("fhir_id").agg(F.max("visit")["fhir_id"].alias("inferred"))
+    source = F.when(F.col("encounter_id").isNotNull(), "stated").when(F.col("inferred").isNotNull(), "inferred").otherwise("none")
+    return observations.join(inferred, "fhir_id", "left").select(
+        F.col("fhir_id").alias("observation_id"),
+        "patient_id",
+        F.col("effective_dt").alias("obs_datetime"),
+        F.coalesce("encounter_id", "inferred").alias("visit_id"),
+        source.alias("visit_source"),
+    )

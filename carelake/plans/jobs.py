@@ -349,6 +349,11 @@ def condition_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.condition_trend(Layers(spark, source_dir).silver("Condition"), *TREND_MONTHS)
 
 
+def observation_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    current = Layers(spark, source_dir).current
+    return K.observation_visits(current("Observation"), current("Encounter"))
+
+
 def condition_onset_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     current = Layers(spark, source_dir).current
     return K.condition_onset_cohorts(current("Condition"), current("Encounter"))

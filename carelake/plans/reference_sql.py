@@ -471,6 +471,18 @@ select year(onset)::int as onset_year, count(distinct f.patient_id) as patients,
 from firsts f left join {_current('Encounter')} e on e.patient_id = f.patient_id and e.period_start > onset
 group by 1"""
 
+OBSERVATION_VISITS = f"""
+with o as {_current('Observation')}, e as (
+  select * from {_current('Encounter')}
+  where period_start <= period_end and coalesce(status not in ('planned', 'cancelled', 'entered-in-error'), true)),
+inferred as (
+  select o.fhir_id, last(e.fhir_id order by e.period_start, e.fhir_id) as visit
+  from o join e on o.patient_id = e.patient_id and o.effective_dt between e.period_start and e.period_end
+  where o.encounter_id is null group by o.fhir_id)
+select fhir_id as observation_id, patient_id, effective_dt as obs_datetime, coalesce(encounter_id, visit) as visit_id,
+  case when encounter_id is not null then 'stated' when visit is not null then 'inferred' else 'none' end as visit_source
+from o left join inferred using (fhir_id)"""
+
 LOADS_TO_REPEAT = """
 with events as (select log_ts::date as day, *, upper(trim(status, ' ')) = 'ERROR' as error from run_log),
 days as (select unnest(generate_series(min(day), max(day), interval 1 day))::date as day from events),
@@ -555,6 +567,7 @@ ORACLES: dict[str, str] = {
     "inpatient_census": INPATIENT_CENSUS,
     "condition_trend": CONDITION_TREND,
     "condition_onset_cohorts": CONDITION_ONSET_COHORTS,
+    "observation_visits": OBSERVATION_VISITS,
     "loads_to_repeat": LOADS_TO_REPEAT,
     "research_extract": RESEARCH_EXTRACT,
 }

@@ -110,3 +110,16 @@ def storage_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A new, unused folder for one run's stored tables."""
     return f"{storage_root(spark)}/carelake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str = "working") -> DataFrame:
+    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back, so that lost executors force no long recomputation.
+
+    The folder goes when the Spark application ends.
+    """
+    spark = df.sparkSession
+    path = fresh_location(spark, label)
+    df.write.option("compression", "zstd").parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)

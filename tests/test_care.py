@@ -1,6 +1,7 @@
 """Courses of care on small cases; all encounters and conditions are made up for the test."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,3 +72,31 @@ def test_a_summary_delta_leads_from_one_summary_to_the_next(spark):
     later = [("a", None, 1, None), ("b", "male", 1, ["x", "y"]), ("c", "male", 2, ["x", None]), ("d", None, 0, None)]
     delta = marts.summary_delta(spark.createDataFrame(later, schema), spark.createDataFrame(earlier, schema))
     assert sorted(map(tuple, delta.collect())) == [("b", "changed", "male", 1, ["x", "y"]), ("d", "new", None, 0, None)]
+
+
+def test_inferred_visits_equal_a_search_of_all_encounters(spark):
+    rng = random.Random(3)
+    start = dt.datetime(1969, 12, 25)
+
+    def moment(most):
+        return dt.timedelta(seconds=rng.randrange(most), microseconds=rng.choice([0, 0, 1, 999_999]))
+
+    encounters, observations = [], []
+    for i in range(300):
+        begin = start + moment(20 * 86_400)
+        length = rng.choice([dt.timedelta(0), moment(60), moment(90_000), moment(900_000), dt.timedelta(days=4000), dt.timedelta(days=-1)])
+        encounters.append((f"e{i}", rng.choice("ab"), None, rng.choice(["finished", None, "planned"]), None, begin, begin + length))
+    times = [t for e in encounters for t in e[5:]]
+    for i in range(600):
+        near = rng.choice(times) + dt.timedelta(microseconds=rng.choice([-1, 0, 0, 1]))
+        observations.append((f"o{i}", rng.choice(["a", "b", None]), "e0" if i % 50 == 0 else None, near if i % 70 else None))
+    found = care.observation_visits(
+        spark.createDataFrame(observations, "fhir_id string, patient_id string, encounter_id string, effective_dt timestamp"),
+        spark.createDataFrame(encounters, SCHEMA),
+    )
+    expected = {}
+    for name, patient, stated, time in observations:
+        held = [(e[5], e[0]) for e in encounters if time and e[1] == patient and e[3] != "planned" and e[5] <= time <= e[6]]
+        expected[name] = (stated, "stated") if stated else (max(held)[1], "inferred") if held else (None, "none")
+    assert {r.observation_id: (r.visit_id, r.visit_source) for r in found.collect()} == expected
+    assert {source for _, source in expected.values()} == {"stated", "inferred", "none"}

@@ -17,7 +17,7 @@ LAZY = [
     "refetch_stats", "status_census", "field_completeness", "unparseable_dates", "scd2_change_counts",
     "bare_resource_scan", "version_census",
     "patient_timeline", "inpatient_readmissions", "encounter_length_of_stay", "inpatient_census", "condition_trend",
-    "condition_onset_cohorts", "loads_to_repeat", "research_extract",
+    "condition_onset_cohorts", "observation_visits", "loads_to_repeat", "research_extract",
 ]
 STORED = ["bronze_condition", "silver_patient", "gold_condition_prevalence", "malformed_resources", "log_alert_windows", "stream_ingest_counts"]
 
