@@ -112,14 +112,21 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     return f"{storage_root(spark)}/carelake/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_location(spark: SparkSession, label: str) -> str:
+    """A new folder under the shared one that goes when the Spark application ends."""
+    path = fresh_location(spark, label)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(folder)  # only folders that exist can be marked for removal
+    system.deleteOnExit(folder)
+    return path
+
+
 def stored(df: DataFrame, label: str = "working") -> DataFrame:
-    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back, so that lost executors force no long recomputation.
+    """Write ``df`` to a new folder and read it back, so that lost executors force no long recomputation.
 
     The folder goes when the Spark application ends.
     """
-    spark = df.sparkSession
-    path = fresh_location(spark, label)
-    df.write.option("compression", "zstd").parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    path = scratch_location(df.sparkSession, label)
+    df.write.mode("append").option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
