@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.components import connected_components, tile_pairs
-from carelake.llm.storage import stored
+from carelake.llm.tiles import tile_pairs
+from carelake.operators.components import connected_components
+from carelake.sources.tables import stored
 from carelake.llm.sums import summed
 
 _TILE = 4096

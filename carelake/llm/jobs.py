@@ -20,7 +20,7 @@ from carelake.llm.token_counts import token_count
 from carelake.llm.token_files import read_tokens, write_tokens
 from carelake.llm.vocabulary import read_vocabulary
 from carelake.llm.window_dedup import drop_repeated_windows
-from carelake.sources.tables import read_table
+from carelake.sources.tables import read_table, scratch_location
 
 TOKEN_LIMIT = 1024
 QUALITY_THRESHOLD = 0.3
@@ -82,9 +82,10 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as compressed token files, read them back, and give each document's place and checksum."""
-    blocks, counts = write_tokens(read_table(spark, folder, "documents"), read_vocabulary("byte_bpe_50k.json"), end=0)
+    files = scratch_location(spark, "tokens")
+    write_tokens(read_table(spark, folder, "documents"), files, read_vocabulary("byte_bpe_50k.json"), end=0)
     size = (F.octet_length("ids") / 4).cast("long")
-    return read_tokens(blocks, counts).select("doc_id", "start", size.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return read_tokens(spark, files).select("doc_id", "start", size.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

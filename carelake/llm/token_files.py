@@ -1,6 +1,6 @@
 """Token ids of a corpus in compressed files, written in order and read in parallel.
 
-A file set is a Parquet folder of blocks with a frequency table beside it. A block holds the ids of
+A file set is a folder with the Parquet tables ``blocks`` and ``frequencies``, from which any later session can decode. A block holds the ids of
 whole documents, coded by a range asymmetric numeral system with one static table for the corpus.
 Its ids are cut into segments of equal length. Each segment has its own final states and place in the
 block's words, its checkpoint, so decoding can start at any segment; within one, several lanes take
@@ -18,10 +18,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.storage import stored
+from carelake.sources.tables import stored
 from carelake.llm.sums import summed
 from carelake.llm.vocabulary import Vocabulary, spaced_pieces
 
@@ -31,13 +31,13 @@ _LANES, _STEPS = 32, 256
 _BLOCK_TOKENS = 1 << 18
 
 
-class _Pieces(dict):
-    """Ids of pieces of text that follow a space, each worked out when first asked for.
+class _Codes(dict):
+    """Ids of words or longer pieces of text, each worked out when first asked for.
 
-    When ``limit`` pieces are held, they become the older half; those asked for again move on, the rest is let go.
+    When ``limit`` of them are held, they become the older half; those asked for again move on, the rest is let go.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 400_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int):
         super().__init__()
         self._encode, self._limit = encode, limit
         self._older: dict[str, bytes] = {}
@@ -45,7 +45,7 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self._older.get(piece)
         if ids is None:
-            ids = self._encode(" " + piece)
+            ids = self._encode(piece)
         if len(self) >= self._limit:
             self._older = dict(self)
             self.clear()
@@ -60,7 +60,7 @@ class Encoder:
         self._letter = {2: "H", 4: "I"}[width]
         self._vocabulary = Vocabulary(text)
         self._model = self._vocabulary.library.model
-        self._by_piece = _Pieces(self._encode)
+        self._by_piece = _Codes(lambda piece: self._encode(" " + piece), 400_000)
 
     def _encode(self, piece: str) -> bytes:
         ids = [token.id for word in self._vocabulary.words(piece) for token in self._model.tokenize(word)]
@@ -148,8 +148,8 @@ class RangeCoder:
 _BLOCKS = "part int, block int, doc_ids array<{id}>, sizes array<long>, words binary, states binary, starts array<long>, crc32 long"
 
 
-def write_tokens(docs: DataFrame, vocabulary: str, end: int = 0, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, np.ndarray]:
-    """Encode all texts and store their blocks in ascending order of id; returns the blocks and the counts of ids.
+def write_tokens(docs: DataFrame, folder: str, vocabulary: str, end: int = 0, id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Encode all texts and write them to ``folder`` as a new file set, in ascending order of id.
 
     Null and empty texts hold the end id alone. Rows with one id follow each other in the order of their ids' bytes.
     """
@@ -195,14 +195,19 @@ def write_tokens(docs: DataFrame, vocabulary: str, end: int = 0, id_col: str = "
 
     id_type = pa.int32() if kind == "int" else pa.string() if kind == "string" else pa.int64()
     ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    return stored(ordered.mapInArrow(blocks, _BLOCKS.format(id=kind))), counts
+    ordered.mapInArrow(blocks, _BLOCKS.format(id=kind)).write.parquet(f"{folder}/blocks")
+    # One row for each id of the vocabulary. It comes last, so an unfinished file set can't be read.
+    frequencies = docs.sparkSession.createDataFrame([(counts.astype(np.int64).tolist(),)], "counts array<long>")
+    frequencies.select(F.posexplode("counts").alias("id", "n")).write.parquet(f"{folder}/frequencies")
 
 
-def read_tokens(blocks: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Decode stored blocks: ``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (binary, 32 bits each).
+def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the file set in ``folder``: ``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (binary, 32 bits each).
 
     A block whose ids don't have the stored checksum raises an error.
     """
+    counts = np.array([row.n for row in spark.read.parquet(f"{folder}/frequencies").orderBy("id").collect()], dtype=np.float64)
+    blocks = spark.read.parquet(f"{folder}/blocks")
     kind = dict(blocks.dtypes)["doc_ids"].removeprefix("array<").removesuffix(">")
     sizes = blocks.select("part", "block", F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b).alias("size"))
     parts = sizes.groupBy("part").agg(F.sum("size").alias("size"))  # one row for each task that wrote

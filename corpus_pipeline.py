@@ -15,9 +15,8 @@ from carelake.llm.jobs import QUALITY_THRESHOLD
 from carelake.llm.line_dedup import drop_shared_lines
 from carelake.llm.quality import quality_score, train_quality
 from carelake.llm.simhash import near_duplicate_groups
-from carelake.llm.storage import stored
 from carelake.llm.vocabulary import read_vocabulary
-from carelake.sources.tables import read_table
+from carelake.sources.tables import read_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -54,7 +54,7 @@ def test_range_coder_round_trip(size):
     assert np.array_equal(later, ids[8192 * (len(starts) - 1) :])
 
 
-def test_token_files(spark):
+def test_token_files(spark, tmp_path):
     rng = random.Random(2)
     texts = {i: "".join(rng.choice("ab é\n the") for _ in range(rng.randint(0, 900))) for i in range(200)}
     texts |= {5: None, 6: "", 7: "<|endoftext|> x", 8: "word " * 60_000}
@@ -65,9 +65,12 @@ def test_token_files(spark):
         ids = [*library.encode(texts[i] or "", add_special_tokens=False).ids, 0]
         expected.append((i * 2, start, zlib.crc32(np.array(ids, dtype="<u4").tobytes())))
         start += len(ids)
-    got = [(r.doc_id, r.start, zlib.crc32(r.ids)) for r in read_tokens(*write_tokens(docs, vocabulary)).orderBy("doc_id").collect()]
+    folder = str(tmp_path / "tokens")
+    write_tokens(docs, folder, vocabulary)
+    got = [(r.doc_id, r.start, zlib.crc32(r.ids)) for r in read_tokens(spark.newSession(), folder).orderBy("doc_id").collect()]
     assert got == expected
-    assert read_tokens(*write_tokens(docs.where("false"), vocabulary)).count() == 0
+    write_tokens(docs.where("false"), str(tmp_path / "none"), vocabulary)
+    assert read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_quality_on_held_out_rows(spark, data_dir):
