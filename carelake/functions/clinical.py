@@ -94,3 +94,11 @@ def duration_hours(start: Column | str, end: Column | str) -> Column:
 def run_instant(day: Column | str, hour: int = 6) -> Column:
     """The run time of a load day: that day at ``hour``:00:00 UTC."""
     return F.to_timestamp(F.concat(_col(day).cast("string"), F.lit(f" {hour:02d}:00:00")))
+
+
+def join_key(key: Column | str, row: Column | str) -> Column:
+    """A key for left joins: rows without one get a key of their own, made from ``row``, that matches nothing.
+
+    Without it, all of them would meet in one task.
+    """
+    return F.coalesce(key, F.concat(F.lit("\0"), row))

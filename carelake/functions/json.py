@@ -39,6 +39,25 @@ def json_text(text: Column | str, path: str) -> Column:
     return F.get_json_object(_col(text), path)
 
 
+# Strings and all else up to the next number, and the number. Possessive, so that long texts take no deep recursion.
+_TO_NUMBER = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_MARKED = r'"\\u0001(-?[0-9][0-9.eE+-]*)"'
+
+
+def numbers_marked(text: Column) -> Column:
+    """JSON text with each number as a string that starts with the control character U+0001.
+
+    Spark's JSON functions read numbers with a fraction or exponent as doubles. Marked ones keep all digits and their
+    spelling; `numbers_restored` turns them back in what was read. The text must be valid JSON.
+    """
+    return F.regexp_replace(text, _TO_NUMBER, r'$1"\\u0001$2"')
+
+
+def numbers_restored(value: Column) -> Column:
+    """A value read from text with marked numbers, as text with the numbers as they were."""
+    return F.regexp_replace(F.regexp_replace(value, _MARKED, "$1"), "^\u0001(?=-?[0-9])", "")
+
+
 def first(array: Column) -> Column:
     """First element of an array, NULL when the array is NULL or empty (never raises)."""
     return F.get(array, 0)

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.clinical import age_years, duration_hours
+from carelake.functions.clinical import age_years, duration_hours, join_key
 
 GOLD_TABLES = (
     "gold_patient_profile",
@@ -66,8 +66,8 @@ def encounter_fact(current_encounters: DataFrame, profile: DataFrame) -> DataFra
         duration_hours("period_start", "period_end").alias("duration_hours"),
         "load_date",
     )
-    attrs = profile.select("patient_id", "gender", "age_years", "family_name")
-    return enc.join(attrs, "patient_id", "left").select(
+    attrs = profile.select(F.col("patient_id").alias("known_id"), "gender", "age_years", "family_name")
+    return enc.join(attrs, join_key("patient_id", "encounter_id") == F.col("known_id"), "left").select(
         "patient_id",
         "encounter_id",
         "encounter_status",

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions import clinical as C
-from carelake.functions.json import first, is_json_object
+from carelake.functions.json import first, is_json_object, numbers_marked, numbers_restored
 
 RESOURCE_TYPES = ("Patient", "Encounter", "Observation", "Condition")
 
@@ -28,6 +28,11 @@ HISTORY_COLUMNS = ["scd_start_date", "scd_end_date", "scd_is_current", "scd_vers
 _CODING = "struct<coding: array<struct<system: string, code: string, display: string>>>"
 _REF = "struct<reference: string>"
 
+# Fields that are typed by their JSON value; all others are text.
+_TYPED_FIELDS = ("active", "value_quantity")
+# What a number, or an object or array with one, may look like after it lost its spelling as a double.
+_RESPELT = r"^(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|0|\"?-?Infinity\"?|[\[{](?s:.*)([0-9][.E][0-9]|Infinity|\b0\b)(?s:.*))$"
+
 
 @dataclass(frozen=True)
 class ResourceSpec:
@@ -243,7 +248,7 @@ def parse_resources(raw: DataFrame, resource: str) -> DataFrame:
     """Raw envelopes of one type -> bronze rows (one per kept envelope row, repeats kept).
 
     Kept rows are JSON objects with a non-null id whose resourceType is absent or
-    equals the type. Extracted values are text as stored (no trimming), except
+    equals the type. Extracted values are text as stored (no trimming; numbers as they are spelt), except
     `active` (JSON boolean) and `value_quantity` (JSON number), which are NULL
     when the JSON value has another type.
     """
@@ -253,8 +258,15 @@ def parse_resources(raw: DataFrame, resource: str) -> DataFrame:
         .withColumn("p", F.from_json("raw_json", spec.schema))
         .where(F.col("p.id").isNotNull() & (F.col("p.resourceType").isNull() | (F.col("p.resourceType") == spec.name)))
     )
-    p = F.col("p")
-    extracted = [F.col("p.id").alias("fhir_id")] + [fn(p).alias(name) for name, fn in spec.fields.items()]
+    p, spelt = F.col("p"), F.col("spelt")
+    texts = [name for name in spec.fields if name not in _TYPED_FIELDS]
+    # Few payloads have such numbers in text fields, and only those are read again.
+    respelt = F.exists(F.array(*[spec.fields[name](p) for name in texts]), lambda text: text.rlike(_RESPELT))
+    parsed = parsed.withColumn("spelt", F.when(respelt, F.from_json(numbers_marked(F.col("raw_json")), spec.schema)))
+    extracted = [F.col("p.id").alias("fhir_id")]
+    for name, fn in spec.fields.items():
+        value = F.when(spelt.isNull(), fn(p)).otherwise(numbers_restored(fn(spelt))) if name in texts else fn(p)
+        extracted.append(value.alias(name))
     envelope = [
         F.col("raw_json"),
         F.col("extraction_timestamp"),

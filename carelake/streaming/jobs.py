@@ -162,9 +162,11 @@ def stream_raw_landing(spark: SparkSession, source_dir: str, root: str | None =
         if done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty():
             return
         rows = L.explode_bundles(pages).checkpoint(eager=True)
-        counts = rows.groupBy("resource_type").agg(F.count(F.lit(1)).alias("n")).collect()
+        found = rows.groupBy("resource_type").agg(F.count(F.lit(1)).alias("n"))
+        types = pages.where("resource_type is not null").select("resource_type").distinct()  # pages without entries count as well
+        counts = types.join(found, "resource_type", "left").fillna(0, ["n"]).collect()
         rows.write.mode("overwrite").partitionBy("resource_type", "load_date").json(f"{path}/batch={batch_id}")
-        if counts:
+        if any(r["n"] for r in counts):
             wh.log([(r["resource_type"], "raw", r["n"], "SUCCESS", f"batch={batch_id}") for r in counts])
         else:
             wh.log([("all", "raw", 0, "WARNING", f"batch={batch_id} had no entries")])
@@ -180,21 +182,22 @@ def stream_raw_landing(spark: SparkSession, source_dir: str, root: str | None =
 def stream_ingest_counts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Entry and page counts per type and load day, maintained from the four raw tables read as one stream.
 
-    The streaming state holds one counter per (type, day, page), so rows of any
-    day may arrive late; each micro-batch rewrites the page counters whole.
+    Each micro-batch stores the counts of its own pages in a folder of its own, which a repeated batch replaces. So
+    rows of any day may arrive late, no state is kept, and a batch writes no more than it brings.
     """
     ensure_utc(spark)
     root = root or fresh_location(spark, "stream-ingest")
-    wh = Warehouse(spark, root)
-    stream = table_stream(spark, source_dir, "raw_*.parquet", RAW_SCHEMA)
-    per_page = stream.groupBy("resource_type", "load_date", "bundle_id", "page_number").agg(F.count(F.lit(1)).alias("entries"))
+    path = f"{root}/gold/page_counts"
+    page = ["resource_type", "load_date", "bundle_id", "page_number"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        wh.overwrite(batch, "gold", "page_counters", by=())
+        batch.groupBy(*page).agg(F.count(F.lit(1)).alias("entries")).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    run_until_caught_up(per_page, on_batch, f"{root}/_streams/ingest", output_mode="complete")
-    counters = wh.read("gold", "page_counters")
-    return counters.groupBy("resource_type", F.col("load_date").try_cast("date").alias("load_date")).agg(
+    stream = table_stream(spark, source_dir, "raw_*.parquet", RAW_SCHEMA)
+    on_batch(spark.createDataFrame([], RAW_SCHEMA), -1)  # a table to read even if no row ever arrives
+    run_until_caught_up(stream, on_batch, f"{root}/_streams/page_counts")
+    counts = spark.read.parquet(path).groupBy(*page).agg(F.sum("entries").alias("entries"))
+    return counts.groupBy("resource_type", F.col("load_date").try_cast("date").alias("load_date")).agg(
         F.sum("entries").cast("bigint").alias("entry_count"), F.count(F.lit(1)).alias("page_count")
     )
 

@@ -162,3 +162,16 @@ def test_landing_after_a_stop_before_its_record(spark, tmp_path, monkeypatch):
     assert streams.stream_raw_landing(spark, source, root).count() == 2
     pages(spark, 3, ["c"]).write.mode("append").parquet(f"{source}/bundle_pages.parquet")
     assert streams.stream_raw_landing(spark, source, root).count() == 3
+
+
+def test_streamed_counts_take_late_rows_after_a_restart(spark, tmp_path):
+    # Made-up envelopes: one page comes again in the second delivery, with a row of an earlier day.
+    source, root = str(tmp_path / "landed"), str(tmp_path / "root")
+
+    def deliver(*rows):
+        made = [("{}", bundle, 1, "2026-06-02T06:00:00", "url", day, "Patient") for bundle, day in rows]
+        spark.createDataFrame(made, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{source}/raw_patient.parquet")
+        return sorted((str(r.load_date), r.entry_count, r.page_count) for r in streams.stream_ingest_counts(spark, source, root).collect())
+
+    assert deliver(("a", "2026-06-02"), ("a", "2026-06-02"), ("b", "2026-06-02")) == [("2026-06-02", 3, 2)]
+    assert deliver(("b", "2026-06-02"), ("c", "2026-06-01")) == [("2026-06-01", 1, 1), ("2026-06-02", 4, 2)]
