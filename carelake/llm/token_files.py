@@ -60,11 +60,15 @@ class Encoder:
         self._letter = {2: "H", 4: "I"}[width]
         self._vocabulary = Vocabulary(text)
         self._model = self._vocabulary.library.model
-        self._by_piece = _Codes(lambda piece: self._encode(" " + piece), 400_000)
+        # Plain Latin texts are split as a whole and looked up word by word, others in pieces between spaces.
+        self._by_word = _Codes(lambda word: self._encode_words([self._vocabulary.in_alphabet(word)]), 400_000)
+        self._by_piece = _Codes(lambda piece: self._encode(" " + piece), 200_000)
+
+    def _encode_words(self, words: list[str]) -> bytes:
+        return self.packed(*[token.id for word in words for token in self._model.tokenize(word)])
 
     def _encode(self, piece: str) -> bytes:
-        ids = [token.id for word in self._vocabulary.words(piece) for token in self._model.tokenize(word)]
-        return self.packed(*ids)
+        return self._encode_words(self._vocabulary.words(piece))
 
     def packed(self, *ids: int) -> bytes:
         return struct.pack(f"<{len(ids)}{self._letter}", *ids)
@@ -74,6 +78,8 @@ class Encoder:
         for i, segment in enumerate(self._vocabulary.segments(text)):
             if i % 2:
                 coded.append(self.packed(self._vocabulary.special[segment]))
+            elif (words := self._vocabulary.plain_words(segment)) is not None:
+                coded += map(self._by_word.__getitem__, words)
             else:
                 first, rest = spaced_pieces(segment)
                 coded += [self._encode(first), *map(self._by_piece.__getitem__, rest)]
@@ -161,8 +167,8 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str, end: int = 0, id
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(size)
         for batch in batches:
-            for ids in batch.column("ids"):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), dtype=f"<u{width}"), minlength=size)
+            ids = b"".join(batch.column("ids").to_pylist())
+            total += np.bincount(np.frombuffer(ids, dtype=f"<u{width}"), minlength=size)
         return total
 
     counts = summed(coded, count)

@@ -70,13 +70,20 @@ class Vocabulary:
         """The text cut at special tokens, which stand at the odd places."""
         return self._special.split(text) if self._special and "<" in text else [text]
 
+    def plain_words(self, text: str) -> list[str] | None:
+        """The words of a text of plain Latin characters as they stand there; None for other texts."""
+        if _PLAIN.fullmatch(text):
+            return self._pattern.findall(text.lower() if self._lower else text)
+        return None
+
+    def in_alphabet(self, word: str) -> str:
+        """A plain word over the byte alphabet."""
+        return (word if word.isascii() else word.encode().decode("latin-1")).translate(self._to_alphabet)
+
     def words(self, piece: str) -> list[str]:
         """The words of a piece of text, over the byte alphabet."""
-        if _PLAIN.fullmatch(piece):
-            found = self._pattern.findall(piece.lower() if self._lower else piece)
-            if not piece.isascii():
-                found = [word.encode().decode("latin-1") for word in found]
-            return [word.translate(self._to_alphabet) for word in found]
+        if (found := self.plain_words(piece)) is not None:
+            return [self.in_alphabet(word) for word in found]
         if self._lower:
             piece = self.library.normalizer.normalize_str(piece)
         return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(piece)]
