@@ -1,11 +1,9 @@
-"""Removing long byte strings that occur more than once, by prefix doubling.
-
-Ranks of positions by their first half-length bytes come first: positions whose rank is
-unique drop out. Those left are ranked again by the pair (own rank, rank half a length on),
-which orders them by the whole length. Ranks are 64-bit names, equal for equal strings, so a
-pair needs no lookup of another position's rank. In the first step one sampled position
-stands for all around it (see ``repeats``), as a rank for every byte of a corpus would take
-many times its size.
+"""Removing long byte strings that occur more than once.
+
+Positions are named twice, by the bytes of half the length and then, where the first name repeats, by a pair
+of half-length names that covers the whole length. The names are 64-bit hashes, equal for equal strings, not
+ranks from a sort: sorting a rank for every byte of a corpus would shuffle many times its size. In the first
+step one sampled position stands for all around it (see ``repeats``).
 """
 
 from __future__ import annotations
@@ -26,8 +24,8 @@ def byte_symbols(text: str) -> np.ndarray:
     return _BYTES[np.frombuffer(text.encode(), dtype=np.uint8)]
 
 
-def rank_pairs(rolling: RollingHash, place: np.ndarray, length: int) -> np.ndarray:
-    """The next rank of each position: its rank at half the length paired with the rank that ends the length."""
+def name_pairs(rolling: RollingHash, place: np.ndarray, length: int) -> np.ndarray:
+    """The name of each position at the whole length: its name at half the length paired with the name that ends the length."""
     half = (length + 1) // 2
     second = place + length - half
     return mixed(rolling(place, place + half) + np.uint64(3) * rolling(second, second + half))
@@ -57,6 +55,6 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, id_col: str = "doc
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "removed", "kept"])
 
     rows = versioned(docs, id_col, text_col)
-    again = repeated_windows(rows, byte_symbols, length, (length + 1) // 2, keep_first=False, name=rank_pairs)
+    again = repeated_windows(rows, byte_symbols, length, (length + 1) // 2, keep_first=False, name=name_pairs)
     schema = f"doc_id {dict(rows.dtypes)['doc_id']}, n_bytes long, removed array<struct<first int, last int>>, kept binary"
     return with_ranges(rows, again).mapInArrow(cut, schema)
