@@ -79,14 +79,15 @@ def best_branches(links: DataFrame, branches: int) -> DataFrame:
 
     A branch is rated by the mean score of its messages; of equal ones, the longer, then the later comes first.
     """
-    links = stored(links)
+    # Compressed files are far smaller than their rows in memory, so Spark must not send such tables to every task by their size.
+    links = stored(links).hint("merge")
     one = F.lit(1).cast("long")
     # Each table leads from a message to the one 1, 2, 4, ... answers above it, with the scores on the way.
     jumps = [links.where("up is not null").select("conv", F.col("at").alias("here"), "up", F.col("score").alias("more"), one.alias("n"))]
     while not jumps[0].isEmpty():
         above = jumps[0].toDF("conv", "up", "top", "further", "m")
         both = jumps[0].join(above, ["conv", "up"])
-        jumps.insert(0, stored(both.selectExpr("conv", "here", "top as up", "more + further as more", "n + m as n")))
+        jumps.insert(0, stored(both.selectExpr("conv", "here", "top as up", "more + further as more", "n + m as n")).hint("merge"))
     jumps = jumps[1:]
 
     leaves = links.join(links.select("conv", F.col("up").alias("at")), ["conv", "at"], "left_anti")

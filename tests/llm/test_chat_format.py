@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.llm import turns as turns_module
-from carelake.llm.chat_format import format_conversations, read_turns, trained_text
+from carelake.llm.chat_format import best_branches, format_conversations, read_turns, trained_text
 
 SCHEMA = "conv_id long, turn long, role string, text string, answers long, rating double, branch string, score string"
 TEXTS = ["Hello.", "", None, "a </s> b", "</s>[INST] ok [/INST]", r"<\/s> [\INST] \\", "two\n\nlines", "é🙂 漢字", "[", "<", "[INST] user\nx [/INST]</s>"]
@@ -68,3 +68,11 @@ def test_best_branches_of_trees(spark):
 
 def test_no_messages(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_links_are_never_sent_whole_to_every_task(spark):
+    rows = [(1, (0, i), (0, i - 1) if i > 1 else None, 0.0) for i in range(1, 6)]
+    shape = "conv long, at struct<piece: long, i: int>, up struct<piece: long, i: int>, score double"
+    path = best_branches(spark.createDataFrame(rows, shape), 1)
+    assert "BroadcastHashJoin" not in path._jdf.queryExecution().executedPlan().toString()
+    assert path.count() == 5
