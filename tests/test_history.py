@@ -167,3 +167,9 @@ def test_each_key_has_one_current_row_and_abutting_intervals(spark, data_dir):
 def test_raw_reader_keeps_declared_columns(spark, data_dir):
     raw = read_raw(spark, os.path.join(data_dir, "odd"), "Patient")
     assert raw.columns == ["raw_json", "bundle_id", "page_number", "extraction_timestamp", "api_url_or_params", "load_date", "resource_type"]
+
+
+def test_payloads_are_shuffled_once_on_the_way_to_versions(spark):
+    columns = "fhir_id string, load_date date, extraction_timestamp timestamp, row_hash string, api_url_or_params string, raw_json string"
+    openings = H.version_openings(H.day_picks(spark.createDataFrame([], columns).union(spark.sql("SELECT 'a', current_date(), now(), 'h', 'u', '{}'"))))
+    assert openings._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

@@ -2,13 +2,14 @@
 
 import datetime as dt
 import json
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators import quality as Q
 from carelake.plans import jobs
-from carelake.plans.pipeline import Pipeline
+from carelake.plans.pipeline import Pipeline, side_by_side
 from carelake.sources.tables import RAW_SCHEMA, RAW_TABLES
 from carelake.sources.warehouse import Warehouse
 from carelake.streaming import jobs as streams
@@ -175,3 +176,15 @@ def test_streamed_counts_take_late_rows_after_a_restart(spark, tmp_path):
 
     assert deliver(("a", "2026-06-02"), ("a", "2026-06-02"), ("b", "2026-06-02")) == [("2026-06-02", 3, 2)]
     assert deliver(("b", "2026-06-02"), ("c", "2026-06-01")) == [("2026-06-01", 1, 1), ("2026-06-02", 4, 2)]
+
+
+def test_types_load_side_by_side_and_lose_no_log_rows(spark, tmp_path):
+    wh, together = Warehouse(spark, str(tmp_path)), threading.Barrier(len(RAW_TABLES), timeout=60)
+
+    def load(resource):
+        together.wait()
+        wh.log([(resource, "bronze", 1, "SUCCESS", "")])
+        return resource
+
+    assert side_by_side(load) == list(RAW_TABLES)
+    assert {r.resource for r in wh.audit_log().collect()} == set(RAW_TABLES)
