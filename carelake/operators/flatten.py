@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.sources.tables import stored
+
 
 def infer_payload_schema(spark: SparkSession, payloads: DataFrame, staging: str) -> T.StructType:
     """The JSON schema of all payloads, inferred in parallel by Spark's JSON reader.
@@ -36,6 +38,7 @@ def flatten_columns(schema: T.StructType, prefix: str, path: list[str] | None =
 
 def flatten_payloads(spark: SparkSession, bronze: DataFrame, resource: str, staging: str) -> DataFrame:
     """One row per stored resource: its id and type, then each nested member as a column."""
+    bronze = stored(bronze.select("fhir_id", "resource_type", "raw_json"))  # read twice: for the schema and for the rows
     schema = infer_payload_schema(spark, bronze, staging)
     parsed = bronze.select("fhir_id", "resource_type", F.from_json("raw_json", schema).alias("_doc"))
     return parsed.select("fhir_id", "resource_type", *flatten_columns(schema, resource.lower()))
