@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import threading
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,3 +189,10 @@ def test_types_load_side_by_side_and_lose_no_log_rows(spark, tmp_path):
 
     assert side_by_side(load) == list(RAW_TABLES)
     assert {r.resource for r in wh.audit_log().collect()} == set(RAW_TABLES)
+
+
+def test_stored_payloads_are_well_compressed(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.overwrite(spark.range(0, 3, 1, 1), "gold", "t", by=())
+    file = next((tmp_path / "gold").rglob("*.parquet"))
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
