@@ -196,3 +196,8 @@ def test_stored_payloads_are_well_compressed(spark, tmp_path):
     wh.overwrite(spark.range(0, 3, 1, 1), "gold", "t", by=())
     file = next((tmp_path / "gold").rglob("*.parquet"))
     assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_few_partitions_are_written_without_sorting_payloads(spark, tmp_path):
+    Warehouse(spark, str(tmp_path))
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
