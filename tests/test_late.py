@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from carelake.functions.json import is_json_object
-from carelake.operators.resources import parse_resources
+from carelake.operators.resources import parse_resources, with_payload_columns, without_payload_columns
 from carelake.plans.pipeline import Pipeline, bronze_rows
 from carelake.sources.tables import RAW_SCHEMA
 from carelake.streaming.jobs import maintain_layers
@@ -91,3 +91,11 @@ def test_text_never_becomes_a_number_that_is_not_finite(spark):
     raw = spark.createDataFrame([(d, *row({}, 1)[1:6], "Observation") for d in docs], RAW_SCHEMA)
     got = parse_resources(raw, "Observation").orderBy("fhir_id").select(F.col("value_quantity")).collect()
     assert [r[0] for r in got] == [None, None, 7.5]
+
+
+def test_payload_columns_are_read_again_from_the_payload(spark):
+    raw = spark.createDataFrame(ON_TIME + LATE, RAW_SCHEMA)
+    rows = parse_resources(raw, "Condition")
+    slim = without_payload_columns(rows)
+    assert "row_hash" not in slim.columns and "clinical_status" not in slim.columns
+    assert sorted(with_payload_columns(slim, "Condition").select(rows.columns).collect(), key=str) == sorted(rows.collect(), key=str)
