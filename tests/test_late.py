@@ -99,3 +99,21 @@ def test_payload_columns_are_read_again_from_the_payload(spark):
     slim = without_payload_columns(rows)
     assert "row_hash" not in slim.columns and "clinical_status" not in slim.columns
     assert sorted(with_payload_columns(slim, "Condition").select(rows.columns).collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+def test_stored_versions_are_read_once_to_close_and_to_keep_them(spark, tmp_path, monkeypatch):
+    landed = [spark.createDataFrame(ON_TIME, RAW_SCHEMA)]
+    p = Pipeline(spark, lambda resource: landed[-1], str(tmp_path))
+    p.advance("Condition")
+    landed.append(spark.createDataFrame([*ON_TIME, row(condition("a", "z"), 4)], RAW_SCHEMA))
+    plans, update = {}, p.wh.update
+
+    def watched(df, layer, *rest):
+        plans[layer] = df._jdf.queryExecution().analyzed().toString().splitlines()
+        update(df, layer, *rest)
+
+    monkeypatch.setattr(p.wh, "update", watched)
+    p.advance("Condition")
+    assert sum("Relation [" in line and "onset_datetime" in line for line in plans["silver"]) == 1
+    ends = [(v.scd_version, v.scd_is_current, str(v.scd_end_date)) for v in p.silver("Condition").where("fhir_id = 'a'").orderBy("scd_version").collect()]
+    assert ends == [(1, False, "2026-06-04 06:00:00"), (2, True, "None")]
