@@ -101,6 +101,16 @@ def test_payload_columns_are_read_again_from_the_payload(spark):
     assert sorted(with_payload_columns(slim, "Condition").select(rows.columns).collect(), key=str) == sorted(rows.collect(), key=str)
 
 
+def test_late_rows_are_merged_into_both_layers_at_once(spark, tmp_path, monkeypatch):
+    raw = spark.createDataFrame(ON_TIME, RAW_SCHEMA)
+    p = Pipeline(spark, lambda resource: raw, str(tmp_path))
+    p.advance("Condition")
+    rebuilt = []
+    monkeypatch.setattr(p, "rebuild", lambda resource, ids, rows, layers: rebuilt.append(layers))
+    p.merge_late("Condition", parse_resources(spark.createDataFrame(LATE, RAW_SCHEMA), "Condition"))
+    assert rebuilt == [("bronze", "silver")]
+
+
 def test_stored_versions_are_read_once_to_close_and_to_keep_them(spark, tmp_path, monkeypatch):
     landed = [spark.createDataFrame(ON_TIME, RAW_SCHEMA)]
     p = Pipeline(spark, lambda resource: landed[-1], str(tmp_path))
