@@ -10,6 +10,7 @@ from carelake.operators.resources import RESOURCE_TYPES, concerns_patient
 from carelake.plans import jobs
 from carelake.plans.pipeline import Pipeline
 from carelake.sources.tables import RAW_SCHEMA, RAW_TABLES
+from carelake.sources.warehouse import Warehouse
 
 
 def row(resource, day, doc):
@@ -82,3 +83,16 @@ def test_later_sessions_name_the_files_that_they_cannot_remove(spark, source, tm
     later.erase_patient("77")
     warning = later.wh.audit_log().where("status = 'WARNING'").first()
     assert warning.records_count > 0 and "/raw/patient/run=" in warning.message
+
+
+def test_days_filtered_from_a_table_are_written_as_they_lie(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.overwrite(spark.sql("SELECT * FROM VALUES ('a', '1'), ('b', '1'), ('c', '2') AS t(k, load_date)"), "raw", "t")
+    wh.update(wh.read("raw", "t").where("k <> 'a' AND load_date = '1'"), "raw", "t", [("1",)], gathered=True)
+    assert sorted(r.k for r in wh.read("raw", "t").collect()) == ["b", "c"]
+
+
+def test_ids_with_escaped_characters_are_found(spark):
+    texts = ['{"id": "e", "subject": {"reference": "Patient/\\u00377"}}', '{"id": "e", "subject": {"reference": "Patient/78"}}']
+    rows = spark.createDataFrame([(t,) for t in texts], "raw_json string").select(concerns_patient(F.lit("Encounter"), "77"))
+    assert [r[0] for r in rows.collect()] == [True, False]
