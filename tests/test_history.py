@@ -173,3 +173,11 @@ def test_payloads_are_shuffled_once_on_the_way_to_versions(spark):
     columns = "fhir_id string, load_date date, extraction_timestamp timestamp, row_hash string, api_url_or_params string, raw_json string"
     openings = H.version_openings(H.day_picks(spark.createDataFrame([], columns).union(spark.sql("SELECT 'a', current_date(), now(), 'h', 'u', '{}'"))))
     assert openings._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_many_payloads_are_sorted_in_small_tasks(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("string(id % 500) fhir_id", "string(id) raw_json")
+    monkeypatch.setattr(H, "ROWS_PER_TASK", 150)
+    moved = H.gathered(rows, count=1000)
+    assert moved.rdd.getNumPartitions() == 7
+    assert moved.select("fhir_id", F.spark_partition_id()).distinct().count() == 500
