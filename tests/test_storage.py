@@ -201,3 +201,15 @@ def test_stored_payloads_are_well_compressed(spark, tmp_path):
 def test_few_partitions_are_written_without_sorting_payloads(spark, tmp_path):
     Warehouse(spark, str(tmp_path))
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
+
+
+def test_a_first_load_writes_current_and_closed_versions_in_tasks_of_their_own(spark, tmp_path):
+    raw = envelopes(spark, [(f"k{i}", f"c{day}", day) for i in range(20) for day in (1, 2, 3)])
+    p = Pipeline(spark, lambda resource: raw, str(tmp_path))
+    p.advance("Condition")
+    tasks = {
+        current: {file.rpartition("/")[2].split("-")[1] for file in files(p.silver("Condition").where(F.col("scd_is_current") == current))}
+        for current in (True, False)
+    }
+    assert tasks[True] and tasks[False] and not tasks[True] & tasks[False]
+    assert dict(p.silver("Condition").groupBy("scd_is_current").count().collect()) == {True: 20, False: 40}
