@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from carelake.llm.decontamination import common_subsequence, find_leaks
+from carelake.llm.decontamination import _CHUNK, _spread, common_subsequence, find_leaks, plain_words, word_numbers
 
 
 def plain_common_subsequence(a, b):
@@ -25,6 +27,31 @@ def test_common_subsequence():
         assert common_subsequence(a, b) == plain_common_subsequence(a, b)
 
 
+def test_spread_equals_the_product_of_whole_matrices():
+    rng = np.random.default_rng(2)
+    texts = [[f"w{n}" for n in rng.integers(0, 30, size)] for size in (0, 1, 16, 17, 32, 75, 0, 160)]
+    known = [f"w{n}" for n in range(20)]  # the other ten words are unknown
+    weighted = np.r_[rng.normal(size=(20, 5)), np.zeros((1, 5))]
+    expected = np.zeros((21, 5))
+    for words in texts:
+        counts = np.zeros((len(words) // _CHUNK + 2, 21))
+        for i, word in enumerate(words):
+            counts[i // _CHUNK, int(word[1:]) if word in known else 20] += 1
+        counts[:, 20] = 0
+        expected += counts[:-1].T @ (counts[:-1] + counts[1:]) @ weighted
+    lines = [" ".join(words) for words in texts]
+    assert np.allclose(_spread([pa.array([*lines[:3], None]), pa.array(lines[3:])], pa.array(known), weighted), expected)
+
+
+def test_word_numbers_follow_plain_words():
+    texts = ["The mill, the OLD mill!", None, "", " ... ", "¿Qué río?\tEl viejo", "他问：谁建了桥 the mill", "สะพาน old\n", "\x85a\xa0b\x1cc"]
+    known = sorted({word for text in texts[::2] for word in plain_words(text)})
+    for rows in (texts, texts[:5], texts[1:3], [None], []):
+        numbers, bounds = word_numbers(pa.array(["cut off", *rows], pa.string())[1:], pa.array(known, pa.string()))
+        expected = [[known.index(w) if w in known else len(known) for w in plain_words(text)] for text in rows]
+        assert [numbers[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == expected
+
+
 def test_planted_passages_are_found_and_clean_documents_are_not(spark):
     rng = random.Random(4)
     rare = ["".join(rng.choice("bcdfgaeiou") for _ in range(8)) for _ in range(4000)]
